@@ -50,7 +50,7 @@ def asof_lookup(events: DataFrame, versions: DataFrame, event_key: str, event_ts
         F.col(event_key).alias("_k"), "_b").distinct()
     marks = per_bucket.unionByName(
         event_buckets.withColumn("_bv", F.lit(None).cast(per_bucket.schema["_bv"].dataType)))
-    w = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy("_k").orderBy("_b").rangeBetween(Window.unboundedPreceding, -1)
     carry = (marks.withColumn("_carry", F.max("_bv").over(w))
              .groupBy("_k", "_b").agg(F.max("_carry").alias("_carry")))
 

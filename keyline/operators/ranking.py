@@ -40,7 +40,7 @@ def running_max_before(df: DataFrame, key_cols: list[str], order_col: str, value
     """
     b = df.withColumn("_block", block)
     per_block = b.groupBy(*key_cols, "_block").agg(F.max(value_col).alias("_bmax"))
-    w_prev = Window.partitionBy(*key_cols).orderBy("_block").rowsBetween(
+    w_prev = Window.partitionBy(*key_cols).orderBy("_block").rangeBetween(
         Window.unboundedPreceding, -1)
     carry = per_block.withColumn("_carry", F.max("_bmax").over(w_prev)).drop("_bmax")
     w_row = (Window.partitionBy(*key_cols, "_block").orderBy(order_col)
