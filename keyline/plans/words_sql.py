@@ -104,4 +104,6 @@ WHERE word NOT IN (SELECT word FROM word_store)
 GROUP BY word"""
 
 LINE_SOURCE = "WITH " + LINES + """
-SELECT topic_partition, topic_offset, record_key, payload, ts FROM lines"""
+SELECT topic_partition, topic_offset, record_key, payload, ts,
+       {'ts': ts, 'partition': topic_partition, 'offset': topic_offset} AS seq
+FROM lines"""

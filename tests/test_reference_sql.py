@@ -13,7 +13,7 @@ TOPICS = ["text_lines", "quote_events", "contact_changelog", "request_store_chan
           "word_store_changelog"]
 
 CASES = {
-    "line_source": (lambda s, d: words.line_source(s, d).drop("seq"), words_sql.LINE_SOURCE),
+    "line_source": (words.line_source, words_sql.LINE_SOURCE),
     "tokenize": (words.tokenize, words_sql.TOKENIZE),
     "long_words": (words.long_words, words_sql.LONG_WORDS),
     "long_word_counts": (words.long_word_counts, words_sql.LONG_WORD_COUNTS),
@@ -61,21 +61,35 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def con(data_dir):
+FOLDERS = ["sf0.01", "odd"]
+
+
+def duck(folder_path):
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
     for name in TOPICS:
-        path = os.path.join(data_dir, f"{name}.parquet")
+        path = os.path.join(folder_path, f"{name}.parquet")
         connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    yield connection
-    connection.close()
+    return connection
+
+
+@pytest.fixture(scope="module")
+def connections():
+    opened = {}
+    yield opened
+    for connection in opened.values():
+        connection.close()
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_sql(name, spark, data_dir, con):
+def test_matches_sql(name, folder, spark, data_dir, connections):
+    path = os.path.join(os.path.dirname(data_dir), folder)
+    if folder not in connections:
+        connections[folder] = duck(path)
+    con = connections[folder]
     job, sql = CASES[name]
-    df = job(spark, data_dir)
+    df = job(spark, path)
     columns, expected = duckdb_rows(con, sql)
     assert df.columns == columns
     got = spark_rows(df)
