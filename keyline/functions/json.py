@@ -9,11 +9,16 @@ setting ``spark.sql.variant.allowDuplicateKeys``).
 Members are read by kind: a string member is taken verbatim, a number or a
 boolean as its JSON text, a missing member or JSON null as null; an object or
 an array where a scalar is expected is a type error.
+
+Decoding runs as staged projections (:func:`parse_members`): the payload is
+parsed once, each member extracted once and its kind computed once, and the
+later stages read those columns. Catalyst keeps such non-cheap expressions in
+separate projections instead of inlining them into every use.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A JSON string literal, written with possessive quantifiers so that long
@@ -30,32 +35,41 @@ def parse(payload: Column) -> Column:
     return F.try_parse_json(payload)
 
 
+def _step(bracket: Column) -> Column:
+    return F.when(bracket.isin("{", "["), 1).otherwise(-1)
+
+
+def _closes_once(brackets: Column) -> Column:
+    """The bracket sequence returns to depth zero exactly once, at its end."""
+    step = _step
+    walk = F.aggregate(
+        F.split(brackets, ""),
+        F.struct(F.lit(0).alias("d"), F.lit(0).alias("z")),
+        lambda acc, c: F.struct(
+            (acc["d"] + step(c)).alias("d"),
+            (acc["z"] + F.when(acc["d"] + step(c) == 0, 1).otherwise(0)).alias("z")),
+        lambda acc: (acc["z"] == 1) & (acc["d"] == 0))
+    # Flat objects, the common case, skip the walk.
+    return F.when(brackets == "{}", F.lit(True)).otherwise(walk)
+
+
 def is_single_object(payload: Column, parsed: Column) -> Column:
     """True when the payload is one JSON object and nothing else but white space."""
     outside = F.regexp_replace(payload, _STRING_LITERAL, '"')
     brackets = F.regexp_replace(outside, r"[^\[\]{}]", "")
-    depth = F.aggregate(
-        F.split(brackets, ""),
-        F.struct(F.lit(0).alias("d"), F.lit(0).alias("z")),
-        lambda acc, c: F.struct(
-            (acc["d"] + F.when(c.isin("{", "["), 1).otherwise(-1)).alias("d"),
-            (acc["z"] + F.when(acc["d"] + F.when(c.isin("{", "["), 1).otherwise(-1) == 0, 1)
-             .otherwise(0)).alias("z")),
-    )
     return (
         parsed.isNotNull()
         & F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT"))
         & outside.rlike(f"^{_JSON_SPACE}\\{{")
         & outside.rlike(f"\\}}{_JSON_SPACE}$")
-        & (depth["z"] == 1) & (depth["d"] == 0)
+        & _closes_once(brackets)
     )
 
 
-def kind(value: Column) -> Column:
-    """JSON kind of a VARIANT value: string, number, boolean, null, object, array."""
-    schema = F.schema_of_variant(value)
+def kind_of_schema(schema: Column) -> Column:
+    """JSON kind from a ``schema_of_variant`` string (null stays null)."""
     return (
-        F.when(value.isNull(), F.lit(None))
+        F.when(schema.isNull(), F.lit(None).cast("string"))
         .when(schema == "STRING", "string")
         .when(schema == "BOOLEAN", "boolean")
         .when(schema == "VOID", "null")
@@ -65,42 +79,70 @@ def kind(value: Column) -> Column:
     )
 
 
-def member(parsed: Column, name: str) -> Column:
-    """The VARIANT value of a top-level member (null when missing)."""
-    return F.variant_get(parsed, f"$.{name}", "variant")
+def kind(value: Column) -> Column:
+    """JSON kind of a VARIANT value: string, number, boolean, null, object, array."""
+    return kind_of_schema(F.schema_of_variant(value))
+
+
+def member(parsed: Column, path: str) -> Column:
+    """The VARIANT value at a path such as ``$.name`` (null when missing)."""
+    return F.variant_get(parsed, path, "variant")
 
 
-def member_kind(parsed: Column, name: str) -> Column:
-    return kind(member(parsed, name))
+def parse_members(df: DataFrame, payload: str, members: dict[str, str]) -> DataFrame:
+    """Add ``_v`` (parsed payload), ``_obj`` (one JSON object) and per member
+    ``_m_<name>`` (its VARIANT) and ``_k_<name>`` (its JSON kind).
+
+    ``members`` maps a short name to a JSON path.
+    """
+    staged = df.withColumn("_v", parse(F.col(payload)))
+    staged = staged.select(
+        "*", is_single_object(F.col(payload), F.col("_v")).alias("_obj"),
+        *[member(F.col("_v"), path).alias(f"_m_{name}") for name, path in members.items()])
+    staged = staged.select(
+        "*", *[F.schema_of_variant(F.col(f"_m_{name}")).alias(f"_s_{name}") for name in members])
+    return staged.select(
+        *[c for c in staged.columns if not c.startswith("_s_")],
+        *[kind_of_schema(F.col(f"_s_{name}")).alias(f"_k_{name}") for name in members])
 
 
-def text_member(parsed: Column, name: str) -> Column:
-    """A member as text: strings verbatim, numbers and booleans as JSON text."""
-    return F.try_variant_get(parsed, f"$.{name}", "string")
+def member_text(name: str) -> Column:
+    """A parsed member as text: strings verbatim, numbers and booleans as JSON text."""
+    return F.try_variant_get(F.col(f"_m_{name}"), "$", "string")
 
 
-def text_member_ok(parsed: Column, name: str) -> Column:
-    """False when the member holds an object or an array."""
-    return ~F.coalesce(member_kind(parsed, name).isin("object", "array"), F.lit(False))
+def scalar_ok(name: str) -> Column:
+    """False when the parsed member holds an object or an array."""
+    return ~F.coalesce(F.col(f"_k_{name}").isin("object", "array"), F.lit(False))
 
 
-def lenient_int(parsed: Column, name: str) -> tuple[Column, Column]:
-    """A 32-bit integer member read leniently, and whether it is acceptable.
+def lenient_int(name: str) -> tuple[Column, Column]:
+    """A parsed 32-bit integer member read leniently, and whether it is acceptable.
 
     A JSON integer is taken as is, a fraction truncated toward zero, a string
     of an optional sign and digits converted; a missing member, JSON null or
     an empty string gives 0. Booleans, objects, arrays, other strings and
     values outside the int range are not acceptable.
     """
-    k = member_kind(parsed, name)
-    as_text = F.try_variant_get(parsed, f"$.{name}", "string")
-    from_number = F.try_variant_get(parsed, f"$.{name}", "int")
-    from_string = as_text.try_cast("int")
+    k = F.col(f"_k_{name}")
+    value_var = F.col(f"_m_{name}")
+    as_text = F.try_variant_get(value_var, "$", "string")
     value = (
         F.when(k.isNull() | (k == "null"), F.lit(0))
-        .when(k == "number", from_number)
+        .when(k == "number", F.try_variant_get(value_var, "$", "int"))
         .when((k == "string") & (as_text == ""), F.lit(0))
-        .when((k == "string") & as_text.rlike(r"^[+-]?[0-9]+$"), from_string)
+        .when((k == "string") & as_text.rlike(r"^[+-]?[0-9]+$"), as_text.try_cast("int"))
     )
-    ok = value.isNotNull()
-    return value.cast("int"), ok
+    return value.cast("int"), value.isNotNull()
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """The same rows, with later filters kept above the decoding projections.
+
+    Catalyst pushes a filter on a derived column (such as the reject reason)
+    below the projections that compute it and inlines the whole expression,
+    so the payload would be parsed again inside the filter. Re-emitting each
+    row through a one-element generator makes the columns generator outputs,
+    which filters are not pushed below.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -17,9 +17,11 @@ from keyline.functions import json as J
 MALFORMED = "malformed"
 TYPE_ERROR = "type"
 
+ENVELOPE = ["topic_partition", "topic_offset", "ts", "record_key", "payload"]
 
-def _reason(is_object: Column, type_ok: Column) -> Column:
-    return F.when(~is_object, F.lit(MALFORMED)).when(~type_ok, F.lit(TYPE_ERROR))
+
+def _reason(type_ok: Column) -> Column:
+    return F.when(~F.col("_obj"), F.lit(MALFORMED)).when(~type_ok, F.lit(TYPE_ERROR))
 
 
 def _fail_on_reject(df: DataFrame, what: str) -> DataFrame:
@@ -33,8 +35,10 @@ def _fail_on_reject(df: DataFrame, what: str) -> DataFrame:
         .otherwise(F.col("reason")))
 
 
-# Members of a quote event, with their order in the decoded row.
+# Members of a quote event.
 QUOTE_TEXT_MEMBERS = ("eventId", "reference", "userId")
+QUOTE_COLUMNS = ["topic_partition", "topic_offset", "ts", "record_key",
+                 "eventId", "reference", "userId", "quotesNumber"]
 
 
 def classify_quotes(records: DataFrame, fail: bool = False) -> DataFrame:
@@ -42,24 +46,21 @@ def classify_quotes(records: DataFrame, fail: bool = False) -> DataFrame:
 
     Columns: topic_partition, topic_offset, ts, record_key, payload, eventId,
     reference, userId, quotesNumber, reason (null when accepted or null payload).
+    With ``fail=True`` the first rejected record stops the job instead.
     """
-    v = F.col("_v")
-    number, number_ok = J.lenient_int(v, "quotesNumber")
+    members = {name: f"$.{name}" for name in (*QUOTE_TEXT_MEMBERS, "quotesNumber")}
+    parsed = J.parse_members(records.select(*ENVELOPE), "payload", members)
+    number, number_ok = J.lenient_int("quotesNumber")
     type_ok = number_ok
     for name in QUOTE_TEXT_MEMBERS:
-        type_ok = type_ok & J.text_member_ok(v, name)
-    out = (
-        records.select("topic_partition", "topic_offset", "ts", "record_key", "payload")
-        .withColumn("_v", J.parse(F.col("payload")))
-        .withColumn("_obj", J.is_single_object(F.col("payload"), v))
-        .select(
-            "topic_partition", "topic_offset", "ts", "record_key", "payload",
-            *[J.text_member(v, n).alias(n) for n in QUOTE_TEXT_MEMBERS],
-            number.alias("quotesNumber"),
-            F.when(F.col("payload").isNull(), F.lit(None).cast("string"))
-            .otherwise(_reason(F.col("_obj"), type_ok)).alias("reason"),
-        )
-    )
+        type_ok = type_ok & J.scalar_ok(name)
+    out = parsed.select(
+        *ENVELOPE,
+        *[J.member_text(n).alias(n) for n in QUOTE_TEXT_MEMBERS],
+        number.alias("quotesNumber"),
+        F.when(F.col("payload").isNull(), F.lit(None).cast("string"))
+        .otherwise(_reason(type_ok)).alias("reason"))
+    out = J.materialized(out)
     return _fail_on_reject(out, "quote") if fail else out
 
 
@@ -72,10 +73,9 @@ def rejected(classified: DataFrame) -> DataFrame:
         "topic_partition", "topic_offset", "ts", "record_key", "payload", "reason")
 
 
-QUOTE_COLUMNS = ["topic_partition", "topic_offset", "ts", "record_key",
-                 "eventId", "reference", "userId", "quotesNumber"]
-
 CONTACT_MEMBERS = ("id", "name", "telephoneNumber")
+CONTACT_COLUMNS = ["topic_partition", "topic_offset", "ts", "record_key", "deleted",
+                   "id", "name", "telephoneNumber"]
 
 
 def classify_contacts(records: DataFrame) -> DataFrame:
@@ -84,27 +84,16 @@ def classify_contacts(records: DataFrame) -> DataFrame:
     Columns: topic_partition, topic_offset, ts, record_key, payload, deleted,
     id, name, telephoneNumber, reason (null when accepted).
     """
-    v = F.col("_v")
+    parsed = J.parse_members(records.select(*ENVELOPE), "payload",
+                             {name: f"$.{name}" for name in CONTACT_MEMBERS})
     type_ok = F.lit(True)
     for name in CONTACT_MEMBERS:
-        type_ok = type_ok & J.text_member_ok(v, name)
+        type_ok = type_ok & J.scalar_ok(name)
     deleted = F.col("payload").isNull()
-    return (
-        records.select("topic_partition", "topic_offset", "ts", "record_key", "payload")
-        .withColumn("_v", J.parse(F.col("payload")))
-        .withColumn("_obj", J.is_single_object(F.col("payload"), v))
-        .select(
-            "topic_partition", "topic_offset", "ts", "record_key", "payload",
-            deleted.alias("deleted"),
-            *[F.when(~deleted, J.text_member(v, n)).alias(n) for n in CONTACT_MEMBERS],
-            F.when(deleted, F.lit(None).cast("string"))
-            .otherwise(_reason(F.col("_obj"), type_ok)).alias("reason"),
-        )
-    )
-
-
-CONTACT_COLUMNS = ["topic_partition", "topic_offset", "ts", "record_key", "deleted",
-                   "id", "name", "telephoneNumber"]
+    return J.materialized(parsed.select(
+        *ENVELOPE, deleted.alias("deleted"),
+        *[F.when(~deleted, J.member_text(n)).alias(n) for n in CONTACT_MEMBERS],
+        F.when(deleted, F.lit(None).cast("string")).otherwise(_reason(type_ok)).alias("reason")))
 
 
 def contact_versions(classified: DataFrame) -> DataFrame:
@@ -117,6 +106,20 @@ def contact_rejects(classified: DataFrame) -> DataFrame:
         "topic_partition", "topic_offset", "ts", "record_key", "payload", "reason")
 
 
+# Members of a stored contact request across the three job releases.
+STORED_REQUEST_MEMBERS = {
+    "userId": "$.userId",
+    "quotesNumber": "$.quotesNumber",
+    "reference": "$.reference",
+    "contactDetails": "$.contactDetails",
+    "name": "$.contactDetails.name",
+    "telephoneNumber": "$.contactDetails.telephoneNumber",
+    "deduplicatedNumber": "$.deduplicatedNumber",
+    "scheduledAt": "$.scheduledAt",
+    "forwarded": "$.forwarded",
+}
+
+
 def classify_stored_requests(records: DataFrame) -> DataFrame:
     """Decode records of the keyed request store, written by three job releases.
 
@@ -126,51 +129,35 @@ def classify_stored_requests(records: DataFrame) -> DataFrame:
     type: counters default to 0, forwarded to false, scheduledAt and
     contactDetails to null. Unknown members (such as ``fresh``) are ignored.
     """
-    v = F.col("_v")
-    quotes, quotes_ok = J.lenient_int(v, "quotesNumber")
-    dedup, dedup_ok = J.lenient_int(v, "deduplicatedNumber")
-    details = J.member(v, "contactDetails")
-    details_kind = J.kind(details)
-    sched_kind = J.member_kind(v, "scheduledAt")
-    sched_ms = F.try_variant_get(v, "$.scheduledAt", "bigint")
-    fwd_kind = J.member_kind(v, "forwarded")
-    details_ok = (
-        details_kind.isNull() | details_kind.isin("null", "object")
-    ) & (
-        ~F.coalesce(J.kind(F.variant_get(details, "$.name", "variant")).isin("object", "array"), F.lit(False))
-    ) & (
-        ~F.coalesce(J.kind(F.variant_get(details, "$.telephoneNumber", "variant"))
-                    .isin("object", "array"), F.lit(False))
-    )
+    parsed = J.parse_members(records.select(*ENVELOPE), "payload", STORED_REQUEST_MEMBERS)
+    quotes, quotes_ok = J.lenient_int("quotesNumber")
+    dedup, dedup_ok = J.lenient_int("deduplicatedNumber")
+    details_kind = F.col("_k_contactDetails")
+    sched_kind = F.col("_k_scheduledAt")
+    sched_ms = F.try_variant_get(F.col("_m_scheduledAt"), "$", "bigint")
+    fwd_kind = F.col("_k_forwarded")
     type_ok = (
-        quotes_ok & dedup_ok & details_ok
-        & J.text_member_ok(v, "userId") & J.text_member_ok(v, "reference")
+        quotes_ok & dedup_ok
+        & J.scalar_ok("userId") & J.scalar_ok("reference")
+        & (details_kind.isNull() | details_kind.isin("null", "object"))
+        & J.scalar_ok("name") & J.scalar_ok("telephoneNumber")
         & (sched_kind.isNull() | (sched_kind == "null") | ((sched_kind == "number") & sched_ms.isNotNull()))
         & (fwd_kind.isNull() | fwd_kind.isin("null", "boolean"))
     )
-    contact = F.when(
-        details_kind == "object",
-        F.struct(F.try_variant_get(details, "$.name", "string").alias("name"),
-                 F.try_variant_get(details, "$.telephoneNumber", "string").alias("telephoneNumber")))
+    contact = F.when(details_kind == "object",
+                     F.struct(J.member_text("name").alias("name"),
+                              J.member_text("telephoneNumber").alias("telephoneNumber")))
     deleted = F.col("payload").isNull()
-    return (
-        records.select("topic_partition", "topic_offset", "ts", "record_key", "payload")
-        .withColumn("_v", J.parse(F.col("payload")))
-        .withColumn("_obj", J.is_single_object(F.col("payload"), v))
-        .select(
-            "topic_partition", "topic_offset", "ts", "record_key", "payload",
-            deleted.alias("deleted"),
-            J.text_member(v, "userId").alias("userId"),
-            quotes.alias("quotesNumber"),
-            J.text_member(v, "reference").alias("reference"),
-            contact.alias("contactDetails"),
-            dedup.alias("deduplicatedNumber"),
-            F.timestamp_millis(sched_ms).alias("scheduledAt"),
-            F.coalesce(F.try_variant_get(v, "$.forwarded", "boolean"), F.lit(False)).alias("forwarded"),
-            F.when(deleted, F.lit(None).cast("string"))
-            .otherwise(_reason(F.col("_obj"), type_ok)).alias("reason"),
-        )
-    )
+    return J.materialized(parsed.select(
+        *ENVELOPE, deleted.alias("deleted"),
+        J.member_text("userId").alias("userId"),
+        quotes.alias("quotesNumber"),
+        J.member_text("reference").alias("reference"),
+        contact.alias("contactDetails"),
+        dedup.alias("deduplicatedNumber"),
+        F.timestamp_millis(sched_ms).alias("scheduledAt"),
+        F.coalesce(F.try_variant_get(F.col("_m_forwarded"), "$", "boolean"), F.lit(False)).alias("forwarded"),
+        F.when(deleted, F.lit(None).cast("string")).otherwise(_reason(type_ok)).alias("reason")))
 
 
 def classify_word_counts(records: DataFrame) -> DataFrame:
@@ -182,7 +169,7 @@ def classify_word_counts(records: DataFrame) -> DataFrame:
     signed = F.when(unsigned >= F.lit(2 ** 31), unsigned - F.lit(2 ** 32)).otherwise(unsigned)
     ok = F.col("payload").isNull() | (F.octet_length(F.col("payload")) == 4)
     return records.select(
-        "topic_partition", "topic_offset", "ts", "record_key", "payload",
+        *ENVELOPE,
         F.col("payload").isNull().alias("deleted"),
         F.when(ok & F.col("payload").isNotNull(), signed).alias("word_count"),
         F.when(~ok, F.lit("length")).alias("reason"),

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -50,8 +50,8 @@ def release_due(store: DataFrame, now: datetime | str | Column,
 
 def delayed_release(requests: DataFrame, key: str, ts: str, order: Column,
                     payload_cols: list[str], delay_seconds: int, tick_seconds: int = 1,
-                    restored: DataFrame | None = None, restart: datetime | None = None,
-                    as_of: datetime | None = None) -> DataFrame:
+                    restored: DataFrame | None = None, restart: datetime | str | None = None,
+                    as_of: datetime | str | None = None) -> DataFrame:
     """Per key: the held first request, its deadline and releasing tick, and counts.
 
     Output columns: ``key``, the first request's ``payload_cols``, ``first_ts``,
@@ -66,61 +66,71 @@ def delayed_release(requests: DataFrame, key: str, ts: str, order: Column,
     is released at the first tick at or after ``restart`` that is strictly
     after its deadline unless it was already sent, and its requests only raise
     its counter.
+
+    The plan is one pass: requests are reduced per (key, tick), restored keys
+    join as marker rows, a window per key finds the first request and the
+    releasing tick, and a per-key aggregate (on the same partitioning) sums
+    the tick counts before that tick.
     """
     tick = tick_seconds * 1_000_000
     bucket = F.floor(_micros(F.col(ts)) / F.lit(tick)).cast("bigint")
     first_struct = F.struct(order.alias("_o"), F.col(ts).alias("_ts"),
                             *[F.col(c).alias(c) for c in payload_cols])
+    as_of_col = F.lit(as_of).cast("timestamp") if as_of is not None else None
     aggs = [F.count(F.lit(1)).alias("_n"), F.min(first_struct).alias("_first")]
-    if as_of is not None:
-        aggs.append(F.count_if(F.col(ts) <= F.lit(as_of).cast("timestamp")).alias("_n_asof"))
+    aggs.append((F.count_if(F.col(ts) <= as_of_col) if as_of is not None
+                 else F.lit(0).cast("bigint")).alias("_n_asof"))
     per_tick = (requests.where(F.col(key).isNotNull())
                 .groupBy(F.col(key).alias("_key"), bucket.alias("_b")).agg(*aggs))
 
-    firsts = per_tick.groupBy("_key").agg(F.min("_first").alias("_first"))
-    new_deadline = F.col("_first._ts") + F.make_dt_interval(secs=F.lit(delay_seconds))
-    if restored is None:
-        keys = firsts.select(
-            "_key", *[F.col("_first")[c].alias(c) for c in payload_cols],
-            F.col("_first._ts").alias("first_ts"),
-            new_deadline.alias("scheduledAt"),
-            release_tick(new_deadline, tick_seconds).alias("released_at"),
-            F.lit(False).alias("restored"), F.lit(0).cast("bigint").alias("restored_counter"))
+    if restored is not None:
+        state = F.struct(*[F.col(c) for c in payload_cols], "deduplicatedNumber",
+                         "scheduledAt", "forwarded")
+        markers = restored.select(
+            F.col(key).alias("_key"), F.lit(None).cast("bigint").alias("_b"),
+            F.lit(0).cast("bigint").alias("_n"),
+            F.lit(None).cast(per_tick.schema["_first"].dataType).alias("_first"),
+            F.lit(0).cast("bigint").alias("_n_asof"), state.alias("_r"))
+        rows = per_tick.withColumn("_r", F.lit(None).cast(markers.schema["_r"].dataType)) \
+            .unionByName(markers)
     else:
+        rows = per_tick.withColumn("_r", F.lit(None))
+
+    per_key = Window.partitionBy("_key")
+    rows = rows.withColumn("_kfirst", F.min("_first").over(per_key)) \
+        .withColumn("_kr", F.max("_r").over(per_key))
+    new_deadline = F.col("_kfirst._ts") + F.make_dt_interval(secs=F.lit(delay_seconds))
+    is_restored = F.col("_kr").isNotNull()
+    if restored is not None:
         restart_tick = F.timestamp_micros(
             F.ceil(_micros(F.lit(restart).cast("timestamp")) / F.lit(tick)) * F.lit(tick))
-        r = restored.select(F.col(key).alias("_key"),
-                            F.struct(*[F.col(c) for c in payload_cols], "deduplicatedNumber",
-                                     "scheduledAt", "forwarded").alias("_r"))
-        joined = firsts.join(r, "_key", "full_outer")
-        is_restored = F.col("_r").isNotNull()
         restored_release = F.when(
-            ~F.col("_r.forwarded") & F.col("_r.scheduledAt").isNotNull(),
-            F.greatest(restart_tick, release_tick(F.col("_r.scheduledAt"), tick_seconds)))
-        keys = joined.select(
-            "_key",
-            *[F.when(is_restored, F.col("_r")[c]).otherwise(F.col("_first")[c]).alias(c)
-              for c in payload_cols],
-            F.col("_first._ts").alias("first_ts"),
-            F.when(is_restored, F.col("_r.scheduledAt")).otherwise(new_deadline).alias("scheduledAt"),
-            F.when(is_restored, restored_release)
-            .otherwise(release_tick(new_deadline, tick_seconds)).alias("released_at"),
-            is_restored.alias("restored"),
-            F.coalesce(F.col("_r.deduplicatedNumber").cast("bigint"), F.lit(0).cast("bigint"))
-            .alias("restored_counter"))
-
-    release_bucket = F.floor(_micros(F.col("released_at")) / F.lit(tick))
-    count_aggs = [
-        F.sum("_n").alias("total"),
-        F.sum(F.when(F.col("released_at").isNull() | (F.col("_b") < release_bucket), F.col("_n"))
-              .otherwise(0)).alias("before_release"),
-    ]
-    if as_of is not None:
-        count_aggs.append(F.sum("_n_asof").alias("upto_as_of"))
-    counts = (per_tick.join(keys.select("_key", "released_at"), "_key")
-              .groupBy("_key").agg(*count_aggs))
-    out = keys.join(counts, "_key", "left")
-    fill = {"total": 0, "before_release": 0}
+            ~F.col("_kr.forwarded") & F.col("_kr.scheduledAt").isNotNull(),
+            F.greatest(restart_tick, release_tick(F.col("_kr.scheduledAt"), tick_seconds)))
+        deadline = F.when(is_restored, F.col("_kr.scheduledAt")).otherwise(new_deadline)
+        released = F.when(is_restored, restored_release) \
+            .otherwise(release_tick(new_deadline, tick_seconds))
+        counter = F.coalesce(F.col("_kr.deduplicatedNumber").cast("bigint"), F.lit(0).cast("bigint"))
+    else:
+        deadline = new_deadline
+        released = release_tick(new_deadline, tick_seconds)
+        counter = F.lit(0).cast("bigint")
+    rows = rows.withColumn("_deadline", deadline).withColumn("_released", released)
+    release_bucket = F.floor(_micros(F.col("_released")) / F.lit(tick))
+    before = F.when(F.col("_released").isNull() | (F.col("_b") < release_bucket), F.col("_n")) \
+        .otherwise(0)
+    out = rows.groupBy("_key").agg(
+        F.first("_kfirst").alias("_kfirst"), F.first("_kr").alias("_kr"),
+        F.first("_deadline").alias("scheduledAt"), F.first("_released").alias("released_at"),
+        F.sum("_n").cast("bigint").alias("total"),
+        F.sum(before).cast("bigint").alias("before_release"),
+        F.sum("_n_asof").cast("bigint").alias("upto_as_of"))
+    payload = [F.when(is_restored, F.col("_kr")[c]).otherwise(F.col("_kfirst")[c]).alias(c)
+               for c in payload_cols] if restored is not None else \
+        [F.col("_kfirst")[c].alias(c) for c in payload_cols]
+    cols = [F.col("_key").alias(key), *payload, F.col("_kfirst._ts").alias("first_ts"),
+            "scheduledAt", "released_at", "total", "before_release",
+            is_restored.alias("restored"), counter.alias("restored_counter")]
     if as_of is not None:
-        fill["upto_as_of"] = 0
-    return out.fillna(fill).withColumnRenamed("_key", key)
+        cols.append("upto_as_of")
+    return out.select(*cols)

@@ -49,8 +49,8 @@ def quote_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level members of quote payloads by name and JSON kind, with counts and time range."""
     ensure_json_settings(spark)
     records = quote_records(spark, data_dir).where(F.col("payload").isNotNull())
-    parsed = records.select("ts", "payload", J.parse(F.col("payload")).alias("_v"))
-    objects = parsed.where(J.is_single_object(F.col("payload"), F.col("_v"))).select("ts", "_v")
+    parsed = J.materialized(J.parse_members(records.select("ts", "payload"), "payload", {}))
+    objects = parsed.where(F.col("_obj")).select("ts", "_v")
     members = objects.lateralJoin(spark.tvf.variant_explode(F.col("_v").outer()))
     return (members.select(F.col("key").alias("member_name"), J.kind(F.col("value")).alias("kind"), "ts")
             .groupBy("member_name", "kind").agg(
