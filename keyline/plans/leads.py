@@ -341,3 +341,21 @@ def user_quote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return (per_user.join(keys, per_user.userId == keys._k, "left")
             .select("userId", "quotes", "events", "quotes_number", "first_ts", "last_ts",
                     F.col("_k").isNotNull().alias("has_contact")))
+
+
+def stateful_process(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delayed release written as user logic for the generic keyed-process hook.
+
+    Matched requests go through :func:`keyline.streaming.stateful.stateful_process`
+    with the release processor: keyed state per user, a timer per held
+    request, output re-keyed by userId. On this batch replay every timer
+    fires after the input, so the rows equal the 50-second release.
+    """
+    from keyline.streaming.jobs import flat_requests, released_columns_of
+    from keyline.streaming.processors import RELEASE_OUTPUT, DelayedRelease
+    from keyline.streaming.stateful import stateful_process as run_keyed
+
+    flat = flat_requests(matched_requests(spark, data_dir))
+    out = run_keyed(flat, "userId", DelayedRelease(RELEASE_DELAY_SECONDS * 1000, TICK_SECONDS * 1000),
+                    RELEASE_OUTPUT)
+    return released_columns_of(out).drop("restored")
