@@ -31,15 +31,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
         messages = both.join(labels, both.src == labels.node).select(
-            F.col("dst").alias("node"), F.col("label"))
-        proposed = labels.unionByName(messages).groupBy("node").agg(F.min("label").alias("label"))
+            F.col("dst").alias("node"), F.col("label"), F.lit(None).cast("string").alias("_old"))
+        proposed = (labels.withColumn("_old", F.col("label")).unionByName(messages)
+                    .groupBy("node").agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
         parent = proposed.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
         jumped = (proposed.join(parent, proposed.label == parent._p, "left")
-                  .select("node", F.least("label", F.coalesce("_pl", "label")).alias("label")))
+                  .select("node", F.least("label", F.coalesce("_pl", "label")).alias("label"), "_old"))
+        # Eager checkpoint: the round is computed once, the change check reads it back.
         jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if changed == 0:
             break
     else:

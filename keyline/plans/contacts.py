@@ -11,6 +11,7 @@ from keyline.operators.changelog import (
 from keyline.operators.components import connected_components
 from keyline.operators.decode import classify_contacts, contact_rejects as rejects_of, contact_versions
 from keyline.plans.common import AUDIT_MOMENT, ensure_json_settings
+from keyline.session import checkpoint_dir
 from keyline.sources.topics import CONTACT_CHANGELOG, distinct_records, read_table
 
 CONTACT_FIELDS = ["id", "name", "telephoneNumber"]
@@ -94,7 +95,11 @@ def linked_groups(table: DataFrame) -> DataFrame:
     Phone links are built as a star to the smallest key of each phone, never
     as all pairs, so a number shared by thousands of users stays linear.
     """
-    nodes = table.select("record_key", "id", normalized_phone(F.col("telephoneNumber")).alias("phone"))
+    checkpoint_dir(table.sparkSession)
+    # The edges read the nodes four times; checkpoint them once instead of
+    # decoding the changelog again for every use.
+    nodes = table.select("record_key", "id",
+                         normalized_phone(F.col("telephoneNumber")).alias("phone")).checkpoint()
     hubs = nodes.where(F.col("phone").isNotNull()).groupBy("phone").agg(
         F.min("record_key").alias("_hub"))
     phone_edges = (nodes.join(hubs, "phone")

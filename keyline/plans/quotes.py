@@ -11,8 +11,8 @@ from keyline.operators.ranking import running_max_before
 from keyline.plans.common import ensure_json_settings, millis_between, utc_date
 from keyline.sources.topics import QUOTE_EVENTS, distinct_records, read_table
 
-# Relative standard deviation of the per-day distinct-user sketch.
-DISTINCT_RSD = 0.005
+# Log2 of the HyperLogLog sketch size: relative standard error about 1.04 / 2**(16 / 2) = 0.4%.
+HLL_LG_CONFIG_K = 16
 # Rank accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 1000
 # Offsets per block of the per-partition lateness scan.
@@ -80,10 +80,15 @@ def late_quote_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct quoting users per UTC day (HyperLogLog++)."""
+    """Estimated distinct quoting users per UTC day (mergeable HyperLogLog sketches).
+
+    Per-day sketches can be kept and unioned (``hll_union_agg``) for weeks or
+    months without rescanning quotes.
+    """
     quotes = quote_decode(spark, data_dir).where(F.col("userId").isNotNull())
     return quotes.groupBy(utc_date(F.col("ts")).alias("quote_day")).agg(
-        F.approx_count_distinct("userId", DISTINCT_RSD).cast("double").alias("users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("userId", HLL_LG_CONFIG_K)).cast("double")
+        .alias("users"))
 
 
 def quotes_number_quantiles_approx(spark: SparkSession, data_dir: str,

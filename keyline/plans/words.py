@@ -17,8 +17,8 @@ from keyline.sources.topics import (
 
 # Size of the heavy-hitter summary: estimates are at most N / (k + 1) low.
 HEAVY_HITTER_COUNTERS = 2000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.005
+# Log2 of the HyperLogLog sketch size: relative standard error about 1.04 / 2**(16 / 2) = 0.4%.
+HLL_LG_CONFIG_K = 16
 
 
 def line_records(lines: DataFrame) -> DataFrame:
@@ -147,9 +147,10 @@ def long_word_top_k_approx(spark: SparkSession, data_dir: str, k: int = 100,
 
 
 def distinct_long_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct long words (HyperLogLog++)."""
+    """Estimated number of distinct long words (mergeable HyperLogLog sketch)."""
     return long_words(spark, data_dir).agg(
-        F.approx_count_distinct("word", DISTINCT_RSD).cast("double").alias("distinct_words"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", HLL_LG_CONFIG_K)).cast("double")
+        .alias("distinct_words"))
 
 
 def word_counts_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,16 +56,18 @@ class InOrder(StatefulProcessor):
                 pdf = pdf.sort_values(order, kind="mergesort") if order else pdf
                 yield from self.inner.handleInputRows(key, iter([pdf]), timerValues)
         if self.flush_timers:
+            # Timers fire earliest first; timers registered while firing are
+            # picked up by the next listing. Batch state is dropped after the
+            # query, so fired timers need no deletion.
             fired = -1
-            while True:
+            pending = sorted(self.handle.listTimers())
+            while pending:
+                for expiry in pending:
+                    fired = expiry
+                    yield from self.inner.handleExpiredTimer(
+                        key, TimerValues(timerValues.getCurrentProcessingTimeInMs(), expiry),
+                        ExpiredTimerInfo(expiry))
                 pending = sorted(t for t in self.handle.listTimers() if t > fired)
-                if not pending:
-                    break
-                fired = pending[0]
-                self.handle.deleteTimer(fired)
-                yield from self.inner.handleExpiredTimer(
-                    key, TimerValues(timerValues.getCurrentProcessingTimeInMs(), fired),
-                    ExpiredTimerInfo(fired))
 
     def handleExpiredTimer(self, key, timerValues: TimerValues,
                            expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
