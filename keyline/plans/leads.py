@@ -280,7 +280,8 @@ def hot_users(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The users with the most matched requests, with their share of all requests."""
     matched = matched_requests(spark, data_dir)
     per_user = matched.groupBy("userId").agg(F.count(F.lit(1)).alias("requests"))
-    total = matched.agg(F.count(F.lit(1)))
+    # The total comes from the same per-user aggregate, so its shuffle is reused.
+    total = per_user.agg(F.sum("requests"))
     top = top_k(per_user, [F.col("requests").desc(), F.col("userId")], k)
     return top.select(F.col("rank_no").cast("int"), "userId", "requests",
                       (F.col("requests") / total.scalar()).cast("double").alias("share"))

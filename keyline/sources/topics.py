@@ -80,9 +80,16 @@ def read_topic_stream(spark: SparkSession, path: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read new files of a captured topic folder as a stream.
 
-    File streams need a fixed schema; the envelope is enforced here and new
-    files with another layout fail the query.
+    File streams need a fixed schema: the files already in the folder are
+    checked against the envelope when the stream is defined (a missing column
+    or another type fails), and new files are read with the envelope schema.
     """
+    try:
+        existing = spark.read.parquet(path).schema
+    except Exception:  # an empty folder has no schema yet; new files are read with the envelope
+        existing = None
+    if existing is not None:
+        _check_schema(existing, TOPIC_SCHEMAS[name], path)
     reader = spark.readStream.schema(TOPIC_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -117,3 +117,36 @@ def test_delayed_release_stream_equals_batch_and_emits_once(spark, scratch_dir):
     expected = leads.leads_scheduled_publish(spark, expected_dir).collect()
     assert sorted((r.record_key, r.payload, r.ts) for r in published) == \
         sorted((r.record_key, r.payload, r.ts) for r in expected)
+
+
+def test_contact_table_stream_and_live_join_stream(spark, scratch_dir):
+    from keyline.plans import contacts
+    from keyline.streaming import jobs
+    inp = os.path.join(scratch_dir, "in")
+    versions = [record(1, at(0), "1", contact("1", "First", "1")),
+                record(2, at(10), "1", contact("1", "Second", "2")),
+                record(3, at(20), "1", None),
+                record(4, at(30), "1", contact("1", "Third", "3")),
+                record(5, at(5), "2", contact("2", "Eva", "9"))]
+    quotes_rows = [record(10 + i, at(t), f"q{t}", quote(f"q{t}", "r", u, 1))
+                   for i, (t, u) in enumerate([(5, "1"), (12, "1"), (25, "1"), (35, "1"), (1, "2"), (6, "2")])]
+    append_topic(spark, inp, "contact_changelog", versions[:2] + versions[4:])
+    append_topic(spark, inp, "contact_changelog", versions[2:4])
+    append_topic(spark, inp, "quote_events", quotes_rows)
+    table = jobs.contact_table_stream(spark, table_path(inp, "contact_changelog"), lateness=LATENESS)
+    q = (table.writeStream.format("memory").queryName("contact_table_view").outputMode("update")
+         .trigger(availableNow=True).option("checkpointLocation", os.path.join(scratch_dir, "ck1")).start())
+    q.awaitTermination(120)
+    latest = {}
+    for r in spark.table("contact_table_view").collect():
+        latest[r.record_key] = r
+    live = {k: r.name for k, r in latest.items() if not r.deleted}
+    assert live == {r.record_key: r.name for r in contacts.contact_table(spark, inp).collect()}
+    stream = jobs.live_requests_stream(spark, table_path(inp, "quote_events"),
+                                       table_path(inp, "contact_changelog"), lateness=LATENESS)
+    q = (stream.writeStream.format("memory").queryName("live_view").outputMode("append")
+         .trigger(availableNow=True).option("checkpointLocation", os.path.join(scratch_dir, "ck2")).start())
+    q.awaitTermination(120)
+    got = sorted((r.record_key, r.contact_offset) for r in spark.table("live_view").collect())
+    expected = sorted((r.record_key, r.contact_offset) for r in leads.leads_enriched_live(spark, inp).collect())
+    assert got == expected

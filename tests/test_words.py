@@ -76,3 +76,16 @@ def test_resume_adds_lines_to_restored_counts(spark, scratch_dir):
     assert got == {"common": (9, 1, 10), "negative": (-2, 0, -2)}
     rejects = [r.record_key for r in words.word_store_rejects(spark, d).collect()]
     assert rejects == ["broken"]
+
+
+def test_topic_with_wrong_column_type_is_refused(spark, scratch_dir):
+    import pytest
+    from keyline.sources.topics import read_topic_stream, table_path
+    d = folder(scratch_dir, "wrong")
+    spark.createDataFrame([(0, "1", None, "k", "text")],
+                          "topic_partition int, topic_offset string, ts timestamp, record_key string, "
+                          "payload string").write.parquet(table_path(d, "text_lines"))
+    with pytest.raises(ValueError):
+        words.line_source(spark, d)
+    with pytest.raises(ValueError):
+        read_topic_stream(spark, table_path(d, "text_lines"), "text_lines")
