@@ -31,6 +31,12 @@ def release_tick(deadline: Column, tick_seconds: int) -> Column:
     return F.timestamp_micros((F.floor(_micros(deadline) / F.lit(tick)) + 1) * F.lit(tick))
 
 
+def with_deadline(df: DataFrame, clock: Column, delay_seconds: int,
+                  name: str = "scheduledAt") -> DataFrame:
+    """Stamp each row with a due time: ``clock`` (a record time or the wall clock) plus a delay."""
+    return df.withColumn(name, clock + F.make_dt_interval(secs=F.lit(delay_seconds)))
+
+
 def is_due(forwarded: Column, scheduled_at: Column, now: Column) -> Column:
     """Unsent and strictly past its deadline; a missing deadline is never due."""
     return ~forwarded & F.coalesce(scheduled_at < now, F.lit(False))

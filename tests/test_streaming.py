@@ -150,3 +150,66 @@ def test_contact_table_stream_and_live_join_stream(spark, scratch_dir):
     got = sorted((r.record_key, r.contact_offset) for r in spark.table("live_view").collect())
     expected = sorted((r.record_key, r.contact_offset) for r in leads.leads_enriched_live(spark, inp).collect())
     assert got == expected
+
+
+def store_rows():
+    def stored(user, scheduled_ms, forwarded, counter):
+        sched = "" if scheduled_ms is None else ',"scheduledAt":%d' % scheduled_ms
+        return ('{"userId":"%s","quotesNumber":2,"reference":"old-%s",'
+                '"contactDetails":{"name":"n","telephoneNumber":"t"},"deduplicatedNumber":%d,'
+                '"forwarded":%s%s}' % (user, user, counter, "true" if forwarded else "false", sched))
+    restart_ms = 1772409600000  # 2026-03-02T00:00:00Z
+    return [record(1, at(-50000), "100", stored("100", restart_ms - 7000, False, 2)),
+            record(2, at(-50000), "101", stored("101", restart_ms - 90000, True, 5)),
+            record(3, at(-50000), "102", stored("102", None, False, 1))]
+
+
+def test_resumed_release_stream_equals_batch(spark, scratch_dir):
+    inp, out, ck = (os.path.join(scratch_dir, p) for p in ("in", "out", "ck"))
+    write_topics(spark, inp, {"contact_changelog": contact_rows(), "request_store_changelog": store_rows()})
+    rows = quote_rows()
+    expected_dir = os.path.join(scratch_dir, "expected")
+    write_topics(spark, expected_dir, {"contact_changelog": contact_rows(), "quote_events": rows,
+                                       "request_store_changelog": store_rows()})
+    sentinel = record(9999, at(100000), "end", quote("end", "r", "nobody", 1))
+    for chunk in (rows[:40], rows[40:], [sentinel]):
+        append_topic(spark, inp, "quote_events", chunk)
+        run_available(spark, "leads_scheduled_resume", inp, out, ck)
+    published = spark.read.parquet(os.path.join(out, "contact_requests")).collect()
+    expected = leads.publish_released(leads.leads_scheduled_resume(spark, expected_dir)).collect()
+    assert sorted((r.record_key, r.payload, r.ts) for r in published) == \
+        sorted((r.record_key, r.payload, r.ts) for r in expected)
+    assert {r.record_key for r in published} >= {"100"}
+    assert "101" not in {r.record_key for r in published}
+
+
+def test_processing_time_release_is_once_per_user_and_stops_quickly(spark, scratch_dir):
+    import time
+    from keyline.streaming import jobs
+    from keyline.streaming.apps import stop_all
+    inp = os.path.join(scratch_dir, "in")
+    write_topics(spark, inp, {"contact_changelog": contact_rows()})
+    rows = quote_rows()
+    append_topic(spark, inp, "quote_events", rows)
+    matched = jobs.requests_stream(spark, table_path(inp, "quote_events"), inp, lateness=LATENESS)
+    released = jobs.released_stream(matched, delay_seconds=2, clock="processing")
+    query = (released.writeStream.format("memory").queryName("wallclock_view").outputMode("append")
+             .trigger(processingTime="1 second")
+             .option("checkpointLocation", os.path.join(scratch_dir, "ck")).start())
+    deadline = time.monotonic() + 90
+    users = {r.userId for r in leads.leads_deduplicated(spark, write_topics(
+        spark, os.path.join(scratch_dir, "batch"), {"contact_changelog": contact_rows(),
+                                                    "quote_events": rows})).collect()}
+    while time.monotonic() < deadline:
+        if spark.table("wallclock_view").count() >= len(users):
+            break
+        time.sleep(1)
+    start = time.monotonic()
+    stop_all([query], 10)
+    assert time.monotonic() - start < 10
+    got = spark.table("wallclock_view").collect()
+    assert sorted(r.userId for r in got) == sorted(users)
+    per_user = {r.userId: r.deduplicatedNumber for r in got}
+    expected = {r.userId: r.deduplicatedNumber for r in leads.leads_dedup_state(
+        spark, os.path.join(scratch_dir, "batch")).collect()}
+    assert per_user == expected
