@@ -24,31 +24,46 @@ def quote_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_records(read_table(spark, data_dir, QUOTE_EVENTS))
 
 
-def classified_quotes(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+def classified_quotes(spark: SparkSession, data_dir: str, fail: bool = False,
+                      with_payload_only: bool = False) -> DataFrame:
+    """Every distinct quote record, decoded or with its reject reason.
+
+    ``with_payload_only`` leaves out records with a null payload before copies
+    are removed, so the filter reaches the Parquet scan.
+    """
     ensure_json_settings(spark)
-    return classify_quotes(quote_records(spark, data_dir), fail=fail)
+    raw = read_table(spark, data_dir, QUOTE_EVENTS)
+    if with_payload_only:
+        raw = raw.where(F.col("payload").isNotNull())
+    return classify_quotes(distinct_records(raw), fail=fail)
 
 
 def drop_null_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quote records without a null payload, untouched (malformed ones kept)."""
-    return quote_records(spark, data_dir).where(F.col("payload").isNotNull()).select(
-        "topic_partition", "topic_offset", "ts", "record_key", "payload")
+    """Quote records without a null payload, untouched (malformed ones kept).
+
+    The filter runs before copies are removed (copies are identical), so it
+    reaches the Parquet scan.
+    """
+    raw = read_table(spark, data_dir, QUOTE_EVENTS).where(F.col("payload").isNotNull())
+    return distinct_records(raw.select("topic_partition", "topic_offset", "ts", "record_key", "payload"))
 
 
 def quote_decode(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
     """Typed quote events; ``fail=True`` stops on the first undecodable record."""
-    return accepted(classified_quotes(spark, data_dir, fail=fail), QUOTE_COLUMNS)
+    return accepted(classified_quotes(spark, data_dir, fail=fail, with_payload_only=True), QUOTE_COLUMNS)
 
 
 def quote_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote records whose payload cannot be decoded, with the reason."""
-    return rejected(classified_quotes(spark, data_dir))
+    return rejected(classified_quotes(spark, data_dir, with_payload_only=True))
 
 
 def quote_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level members of quote payloads by name and JSON kind, with counts and time range."""
     ensure_json_settings(spark)
-    records = quote_records(spark, data_dir).where(F.col("payload").isNotNull())
+    records = distinct_records(read_table(spark, data_dir, QUOTE_EVENTS)
+                               .where(F.col("payload").isNotNull())
+                               .select("topic_partition", "topic_offset", "ts", "payload"))
     parsed = J.materialized(J.parse_members(records.select("ts", "payload"), "payload", {}))
     objects = parsed.where(F.col("_obj")).select("ts", "_v")
     members = objects.lateralJoin(spark.tvf.variant_explode(F.col("_v").outer()))

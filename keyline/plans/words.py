@@ -21,10 +21,17 @@ HEAVY_HITTER_COUNTERS = 2000
 HLL_LG_CONFIG_K = 16
 
 
-def line_records(lines: DataFrame) -> DataFrame:
-    """Text line records, one row per (partition, offset), with their order column."""
-    return (distinct_records(lines)
-            .select("topic_partition", "topic_offset", "record_key", "payload", "ts")
+def line_records(lines: DataFrame, with_text_only: bool = False) -> DataFrame:
+    """Text line records, one row per (partition, offset), with their order column.
+
+    Copies of a record are identical, so a row filter commutes with removing
+    them; ``with_text_only`` drops null lines before the shuffle, where the
+    Parquet scan can skip them.
+    """
+    if with_text_only:
+        lines = lines.where(F.col("payload").isNotNull())
+    return (distinct_records(lines.select("topic_partition", "topic_offset", "record_key",
+                                          "payload", "ts"))
             .withColumn("seq", seq_col()))
 
 
@@ -42,7 +49,7 @@ def tokens_of(records: DataFrame) -> DataFrame:
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-case word tokens of every line with their position in the line."""
-    return tokens_of(line_records(read_table(spark, data_dir, TEXT_LINES)))
+    return tokens_of(line_records(read_table(spark, data_dir, TEXT_LINES), with_text_only=True))
 
 
 def long_words_of(records: DataFrame) -> DataFrame:
@@ -62,7 +69,7 @@ def long_words_of(records: DataFrame) -> DataFrame:
 
 def long_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every long word of every line, in line order, repeated words included."""
-    return long_words_of(line_records(read_table(spark, data_dir, TEXT_LINES)))
+    return long_words_of(line_records(read_table(spark, data_dir, TEXT_LINES), with_text_only=True))
 
 
 def count_words(words: DataFrame) -> DataFrame:
@@ -186,8 +193,8 @@ def feed_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line texts (with at least one token) sent in two or more records."""
-    records = line_records(read_table(spark, data_dir, TEXT_LINES))
-    worded = records.where(F.col("payload").isNotNull() & (F.size(tokens(F.col("payload"))) > 0))
+    records = line_records(read_table(spark, data_dir, TEXT_LINES), with_text_only=True)
+    worded = records.where(F.size(tokens(F.col("payload"))) > 0)
     return (worded.groupBy("payload").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("record_key").alias("keys"),
