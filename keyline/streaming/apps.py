@@ -83,11 +83,13 @@ def start_job(spark: SparkSession, job: str, input_dir: str, output_dir: str, ch
 
     if job in ("long_word_counts", "long_word_counts_resume"):
         restored = jobs.restored_word_counts(spark, store_dir) if job.endswith("resume") else None
-        counts = jobs.word_counts_stream(spark, lines, restored=restored, lateness=lateness)
+        counts = jobs.word_counts_stream(spark, lines, lateness=lateness)
         target = out("word_store_changelog")
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            count_changelog(batch, F.current_timestamp()).write.mode("overwrite").parquet(
+            # Updated counts go back to the store changelog: restored + counted so far.
+            updated = jobs.with_restored_counts(batch, restored)
+            count_changelog(updated, F.current_timestamp()).write.mode("overwrite").parquet(
                 batch_folder(target, batch_id))
 
         return [_batch_sink(counts, write, ck("word_counts"), job, available_now)]

@@ -17,6 +17,7 @@ def state_table(spark: SparkSession, checkpoint: str, state_var: str | None = No
     processor (for example ``count`` or ``held``); leave it out for the state
     of a streaming aggregation.
     """
+    spark.streams.active  # the state store coordinator lives with the stream manager
     reader = spark.read.format("statestore").option("operatorId", str(operator_id))
     if state_var:
         reader = reader.option("stateVarName", state_var)

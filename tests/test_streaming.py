@@ -65,9 +65,9 @@ def test_word_count_state_and_changelog(spark, scratch_dir):
               for r in log.groupBy("record_key").agg(F.max("payload").alias("payload")).collect()}
     expected = {r.word: r.word_count for r in words.long_word_counts(spark, inp).collect()}
     assert latest == expected
-    state = spark.read.format("statestore").option("stateVarName", "count").load(
-        os.path.join(ck, "word_counts"))
-    assert state.count() == len(expected)
+    from keyline.streaming.state import state_table
+    state = state_table(spark, os.path.join(ck, "word_counts"))
+    assert {r.key.word: r.value["count"] for r in state.collect()} == expected
 
 
 def quote_rows():
@@ -213,3 +213,18 @@ def test_processing_time_release_is_once_per_user_and_stops_quickly(spark, scrat
     expected = {r.userId: r.deduplicatedNumber for r in leads.leads_dedup_state(
         spark, os.path.join(scratch_dir, "batch")).collect()}
     assert per_user == expected
+
+
+def test_resumed_word_counts_add_to_restored_store(spark, scratch_dir):
+    inp, out, ck = (os.path.join(scratch_dir, p) for p in ("in", "out", "ck"))
+    store = [record(1, at(-100), "common", bytes([0, 0, 0, 7])),
+             record(2, at(-90), "streamed", bytes([0, 0, 0, 2]))]
+    write_topics(spark, inp, {"word_store_changelog": store})
+    append_topic(spark, inp, "text_lines", line_rows())
+    run_available(spark, "long_word_counts_resume", inp, out, ck)
+    log = spark.read.parquet(os.path.join(out, "word_store_changelog"))
+    latest = {r.record_key: int.from_bytes(r.payload, "big", signed=True)
+              for r in log.groupBy("record_key").agg(F.max("payload").alias("payload")).collect()}
+    expected = {r.word: r.word_count for r in words.long_word_counts_resume(spark, inp).collect()
+                if r.added > 0}
+    assert latest == expected
