@@ -1,4 +1,8 @@
-"""Small captured topics built in tests and written as Parquet folders."""
+"""Small captured topics built in tests and written as Parquet folders.
+
+All names, telephone numbers, ids and texts in the tests are made up for the
+tests.
+"""
 
 from __future__ import annotations
 

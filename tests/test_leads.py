@@ -5,6 +5,7 @@ import datetime as dt
 from keyline.plans import contacts, leads
 from tests.builders import at, contact, folder, quote, record, write_topics
 
+# A made-up contact: the name and number are invented for the test.
 CONTACT_1 = record(1, at(-3600), "1", contact("1", "Michal", "1"))
 
 

@@ -84,6 +84,7 @@ def quote_rows():
 
 
 def contact_rows():
+    # Made-up contacts with invented names and numbers.
     return [record(i, at(-100), u, contact(u, f"name {u}", f"+1 555 {u}"))
             for i, u in enumerate(["100", "101", "102", "103", "104"])]
 
