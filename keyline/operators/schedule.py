@@ -134,9 +134,11 @@ def delayed_release(requests: DataFrame, key: str, ts: str, order: Column,
     payload = [F.when(is_restored, F.col("_kr")[c]).otherwise(F.col("_kfirst")[c]).alias(c)
                for c in payload_cols] if restored is not None else \
         [F.col("_kfirst")[c].alias(c) for c in payload_cols]
+    restored_sent = F.col("_kr.forwarded") if restored is not None else F.lit(None).cast("boolean")
     cols = [F.col("_key").alias(key), *payload, F.col("_kfirst._ts").alias("first_ts"),
             "scheduledAt", "released_at", "total", "before_release",
-            is_restored.alias("restored"), counter.alias("restored_counter")]
+            is_restored.alias("restored"), counter.alias("restored_counter"),
+            restored_sent.alias("restored_forwarded")]
     if as_of is not None:
         cols.append("upto_as_of")
     return out.select(*cols)

@@ -256,6 +256,30 @@ def leads_scheduled_resume(spark: SparkSession, data_dir: str, restart: str = ST
                     F.lit(True).alias("forwarded"), "released_at", "restored"))
 
 
+def request_store_after_resume(spark: SparkSession, data_dir: str,
+                               restart: str = STORE_RESTART) -> DataFrame:
+    """The keyed request store after the resumed release has processed all quotes.
+
+    One row per user in the store: restored users keep their payload and
+    deadline, their counter grows by every matched request and they are sent
+    if they were sent before or became due; new users hold their first
+    request, the number of their other requests and, with the clock run past
+    every deadline, are sent. This is the state the resumed job writes back
+    to the store changelog.
+    """
+    restored = restore_request_store(spark, data_dir).select(
+        F.col("record_key").alias("userId"), *REQUEST_FIELDS, "deduplicatedNumber", "scheduledAt",
+        "forwarded")
+    held = schedule(matched_requests(spark, data_dir), RELEASE_DELAY_SECONDS,
+                    restored=restored, restart=restart)
+    counter = F.when(F.col("restored"), F.col("restored_counter") + F.col("total")) \
+        .otherwise(F.col("total") - 1)
+    sent = F.col("released_at").isNotNull() | F.coalesce(F.col("restored_forwarded"), F.lit(False))
+    return held.select(F.col("userId").alias("record_key"), "userId", *REQUEST_FIELDS,
+                       counter.cast("int").alias("deduplicatedNumber"), "scheduledAt",
+                       sent.alias("forwarded"), "restored")
+
+
 def store_changelog(released: DataFrame) -> DataFrame:
     """Store updates of a release run as changelog records: key userId, JSON value."""
     members = [F.col("userId"), F.col("quotesNumber"), F.col("reference"), F.col("contactDetails"),

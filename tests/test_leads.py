@@ -157,3 +157,21 @@ def test_resume_never_reschedules_a_restored_user(spark, scratch_dir):
             [CONTACT_1, record(2, at(-10), "2", contact("2", "Eva", "9"))], store)
     got = {r.userId: (r.reference, r.restored) for r in leads.leads_scheduled_resume(spark, d).collect()}
     assert got == {"2": ("r", False)}
+
+
+def test_store_after_resume_keeps_counting_and_sent_flags(spark, scratch_dir):
+    store = [record(1, at(-100000), "1",
+                    '{"userId":"1","quotesNumber":1,"reference":"old","deduplicatedNumber":3,'
+                    '"scheduledAt":1772000000000,"forwarded":true}'),
+             record(2, at(-100000), "3",
+                    '{"userId":"3","quotesNumber":1,"reference":"held","deduplicatedNumber":0}')]
+    d = run(spark, scratch_dir, "store_after", [record(10, at(0), "a", quote("a", "new", "1", 1)),
+                                                record(11, at(1), "b", quote("b", "r", "2", 1)),
+                                                record(12, at(2), "c", quote("c", "r", "2", 1)),
+                                                record(13, at(3), "d", quote("d", "r", "3", 1))],
+            [CONTACT_1, record(2, at(-10), "2", contact("2", "Eva", "9")),
+             record(3, at(-10), "3", contact("3", "Ida", "8"))], store)
+    got = {r.userId: (r.reference, r.deduplicatedNumber, r.forwarded, r.restored)
+           for r in leads.request_store_after_resume(spark, d).collect()}
+    assert got == {"1": ("old", 4, True, True), "2": ("r", 1, True, False),
+                   "3": ("held", 1, False, True)}
