@@ -347,25 +347,30 @@ def lead_funnel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_lead_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quotes, matched, first and released requests per UTC hour."""
+    """Quotes, matched, first and released requests per UTC hour.
+
+    Two passes: decoded quotes left-joined to the contact keys give the quote
+    and matched counts; the release per user gives the hour of each user's
+    first request and of its release, tagged and counted in one aggregate.
+    """
     quotes = quote_decode(spark, data_dir)
-    matched = matched_requests(spark, data_dir)
-    firsts = dedup_state(matched)
-    released = released_columns(schedule(matched, RELEASE_DELAY_SECONDS))
+    keys = contact_table(spark, data_dir).select(F.col("record_key").alias("_k"))
+    flow = quotes.join(keys, quotes.userId == keys._k, "left")
+    quote_hours = flow.groupBy(hour_start(F.col("ts")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("quotes"), F.count("_k").alias("matched"),
+        F.lit(0).cast("bigint").alias("first_requests"), F.lit(0).cast("bigint").alias("released"))
+    held = schedule(matched_requests(spark, data_dir), RELEASE_DELAY_SECONDS)
+    tags = F.array(
+        F.struct(hour_start(F.col("first_ts")).alias("h"), F.lit(1).alias("f"), F.lit(0).alias("r")),
+        F.struct(hour_start(F.col("released_at")).alias("h"), F.lit(0).alias("f"), F.lit(1).alias("r")))
+    user_hours = (held.select(F.explode(tags).alias("t"))
+                  .groupBy(F.col("t.h").alias("hour_start")).agg(
+                      F.lit(0).cast("bigint").alias("quotes"), F.lit(0).cast("bigint").alias("matched"),
+                      F.sum("t.f").cast("bigint").alias("first_requests"),
+                      F.sum("t.r").cast("bigint").alias("released")))
     names = ["quotes", "matched", "first_requests", "released"]
-
-    def per_hour(df: DataFrame, ts: str, name: str) -> DataFrame:
-        counts = df.groupBy(hour_start(F.col(ts)).alias("hour_start")).agg(
-            F.count(F.lit(1)).alias("_n"))
-        return counts.select("hour_start", *[
-            (F.col("_n") if n == name else F.lit(0).cast("bigint")).alias(n) for n in names])
-
-    parts = [per_hour(quotes, "ts", "quotes"), per_hour(matched, "ts", "matched"),
-             per_hour(firsts, "ts", "first_requests"), per_hour(released, "released_at", "released")]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return union.groupBy("hour_start").agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
+    return quote_hours.unionByName(user_hours).groupBy("hour_start").agg(
+        *[F.sum(n).cast("bigint").alias(n) for n in names])
 
 
 def user_quote_summary(spark: SparkSession, data_dir: str) -> DataFrame:
