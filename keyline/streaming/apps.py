@@ -113,6 +113,7 @@ def start_job(spark: SparkSession, job: str, input_dir: str, output_dir: str, ch
         return [_sink(records, out("contact_requests"), ck("contact_requests"), job, available_now)]
 
     if job == "leads_scheduled":
+        matched = jobs.requests_stream(spark, quotes, input_dir, lateness=lateness, clock="event")
         released = jobs.released_stream(matched, clock="event")
         return [_sink(jobs.publish(released), out("contact_requests"), ck("contact_requests"), job,
                       available_now)]
@@ -124,6 +125,7 @@ def start_job(spark: SparkSession, job: str, input_dir: str, output_dir: str, ch
 
     if job == "leads_scheduled_resume":
         restored = jobs.restored_store(spark, store_dir)
+        matched = jobs.requests_stream(spark, quotes, input_dir, lateness=lateness, clock="event")
         released = jobs.released_stream(matched, clock="event", restored=restored, restart=STORE_RESTART)
         requests_path, store_path = out("contact_requests"), out("request_store_changelog")
 

@@ -229,3 +229,37 @@ def test_resumed_word_counts_add_to_restored_store(spark, scratch_dir):
     expected = {r.word: r.word_count for r in words.long_word_counts_resume(spark, inp).collect()
                 if r.added > 0}
     assert latest == expected
+
+
+def test_enrichment_app_writes_requests_and_quarantine(spark, scratch_dir):
+    from keyline.plans import quotes as quote_jobs
+    inp, out, ck = (os.path.join(scratch_dir, p) for p in ("in", "out", "ck"))
+    write_topics(spark, inp, {"contact_changelog": contact_rows()})
+    rows = quote_rows()
+    # Deliberately broken payloads, made up for the test.
+    rows += [record(5000, at(10), "bad1", '{"eventId":"x","userId":"100"'),
+             record(5001, at(11), "bad2", '{"eventId":"y","userId":"100","quotesNumber":true}')]
+    append_topic(spark, inp, "quote_events", rows[:50])
+    run_available(spark, "leads_enriched", inp, out, ck)
+    append_topic(spark, inp, "quote_events", rows[50:])
+    run_available(spark, "leads_enriched", inp, out, ck)
+    got = sorted(map(tuple, spark.read.parquet(os.path.join(out, "contact_requests")).collect()))
+    assert got == sorted(map(tuple, leads.request_encode(spark, inp).collect()))
+    rejects = {r.record_key: r.reason for r in spark.read.parquet(os.path.join(out, "quote_rejects")).collect()}
+    assert rejects == {r.record_key: r.reason for r in quote_jobs.quote_rejects(spark, inp).collect()}
+    assert rejects == {"bad1": "malformed", "bad2": "type"}
+
+
+def test_command_line_application(spark, scratch_dir):
+    import subprocess
+    import sys
+    inp, out, ck = (os.path.join(scratch_dir, p) for p in ("in", "out", "ck"))
+    append_topic(spark, inp, "text_lines", line_rows())
+    result = subprocess.run(
+        [sys.executable, "-m", "keyline.streaming.apps", "long_words", "--input", inp, "--output", out,
+         "--checkpoint", ck, "--available-now", "--master", "local[2]"],
+        capture_output=True, text=True, timeout=600,
+        env={**os.environ, "PYTHONPATH": os.environ.get("PYTHONPATH", "")})
+    assert result.returncode == 0, result.stderr[-2000:]
+    written = spark.read.parquet(os.path.join(out, "long_words")).count()
+    assert written == words.long_words(spark, inp).count()
