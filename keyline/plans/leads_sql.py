@@ -224,3 +224,14 @@ old_users AS (
          o.scheduledAt, true AS forwarded, o.released_at, true AS restored
   FROM old_held o)
 SELECT * FROM new_users UNION ALL SELECT * FROM old_users"""
+
+REQUEST_STORE_REJECTS = "WITH " + STORE + """
+SELECT topic_partition, topic_offset, ts, record_key, payload,
+       CASE WHEN NOT obj THEN 'malformed' ELSE 'type' END AS reason
+FROM store_typed
+WHERE NOT deleted AND NOT EXISTS (
+  SELECT 1 FROM store_ok o WHERE o.topic_partition = store_typed.topic_partition
+                             AND o.topic_offset = store_typed.topic_offset)"""
+
+# The generic keyed-process hook runs the 50-second release logic.
+STATEFUL_PROCESS = LEADS_SCHEDULED

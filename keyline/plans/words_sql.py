@@ -107,3 +107,8 @@ LINE_SOURCE = "WITH " + LINES + """
 SELECT topic_partition, topic_offset, record_key, payload, ts,
        {'ts': ts, 'partition': topic_partition, 'offset': topic_offset} AS seq
 FROM lines"""
+
+WORD_STORE_REJECTS = """
+SELECT DISTINCT ON (topic_partition, topic_offset) topic_partition, topic_offset, ts, record_key, payload,
+       'length' AS reason
+FROM word_store_changelog WHERE payload IS NOT NULL AND octet_length(payload) <> 4"""

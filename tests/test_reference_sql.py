@@ -58,6 +58,9 @@ CASES = {
     "release_due": (leads.release_due, leads_sql.RELEASE_DUE),
     "leads_scheduled_resume": (leads.leads_scheduled_resume, leads_sql.LEADS_SCHEDULED_RESUME),
     "capture_audit": (audit.capture_audit, audit_sql.CAPTURE_AUDIT),
+    "word_store_rejects": (words.word_store_rejects, words_sql.WORD_STORE_REJECTS),
+    "request_store_rejects": (leads.request_store_rejects, leads_sql.REQUEST_STORE_REJECTS),
+    "stateful_process": (leads.stateful_process, leads_sql.STATEFUL_PROCESS),
 }
 
 
