@@ -280,15 +280,6 @@ def request_store_after_resume(spark: SparkSession, data_dir: str,
                        sent.alias("forwarded"), "restored")
 
 
-def store_changelog(released: DataFrame) -> DataFrame:
-    """Store updates of a release run as changelog records: key userId, JSON value."""
-    members = [F.col("userId"), F.col("quotesNumber"), F.col("reference"), F.col("contactDetails"),
-               F.col("deduplicatedNumber"), F.unix_millis("scheduledAt").alias("scheduledAt"),
-               F.col("forwarded")]
-    return encode_requests(released, members).select(
-        F.col("userId").alias("record_key"), "payload", F.col("released_at").alias("ts"))
-
-
 def leads_deduplicated_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """First request per person, where contacts linked by phone or id are one person."""
     matched = matched_requests(spark, data_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.functions.text import is_long_word, tokens
+from keyline.functions.text import is_long_word, long_tokens, tokens
 from keyline.operators.changelog import latest_per_key
 from keyline.operators.decode import classify_word_counts
 from keyline.operators.ranking import running_count, top_k
@@ -181,7 +181,7 @@ def feed_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     per_line = records.select(
         "record_key", F.col("payload").isNull().alias("_null"),
         F.coalesce(F.size(toks), F.lit(0)).alias("_tokens"),
-        F.coalesce(F.size(F.filter(toks, lambda t: is_long_word(t))), F.lit(0)).alias("_long"))
+        F.coalesce(F.size(long_tokens(toks)), F.lit(0)).alias("_long"))
     return per_line.groupBy("record_key").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("_null")).alias("null_values"),

@@ -131,3 +131,9 @@ def test_top_k_ranks_without_gaps(spark):
     df = spark.createDataFrame([("b", 3), ("a", 3), ("c", 5), ("d", 1)], "w string, n long")
     got = [(r.rank_no, r.w) for r in top_k(df, [F.col("n").desc(), F.col("w")], 3).collect()]
     assert sorted(got) == [(1, "c"), (2, "a"), (3, "b")]
+
+
+def test_deadline_stamp(spark):
+    from keyline.operators.schedule import with_deadline
+    df = spark.createDataFrame([(ts(0),)], "t timestamp")
+    assert with_deadline(df, F.col("t"), 50).collect()[0].scheduledAt == ts(50)

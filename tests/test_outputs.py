@@ -25,3 +25,19 @@ def test_release_updates_mark_due_requests_as_sent(spark, data_dir):
     due = leads.release_due(spark, data_dir, now).where("due").count()
     assert updates.count() == due
     assert all('"forwarded":true' in r.payload for r in updates.collect())
+
+
+def test_writers_store_new_topic_folders(spark, data_dir, scratch_dir):
+    import pytest
+    from keyline.plans import leads
+    n = outputs.write_compacted_contacts(spark, data_dir, os.path.join(scratch_dir, "compacted"))
+    assert n == contacts.contact_changelog_compaction(spark, data_dir).count()
+    n = outputs.write_contact_requests(spark, data_dir, os.path.join(scratch_dir, "requests"))
+    assert n == leads.leads_enriched(spark, data_dir).count()
+    n = outputs.write_released_requests(spark, data_dir, os.path.join(scratch_dir, "released"))
+    assert n == leads.leads_scheduled(spark, data_dir).count()
+    now = "2026-03-02T00:00:00Z"
+    n = outputs.write_release_updates(spark, data_dir, now, os.path.join(scratch_dir, "updates"))
+    assert n == leads.release_due(spark, data_dir, now).where("due").count()
+    with pytest.raises(Exception):  # an existing target is never overwritten
+        outputs.write_compacted_contacts(spark, data_dir, os.path.join(scratch_dir, "compacted"))

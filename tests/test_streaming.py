@@ -263,3 +263,16 @@ def test_command_line_application(spark, scratch_dir):
     assert result.returncode == 0, result.stderr[-2000:]
     written = spark.read.parquet(os.path.join(out, "long_words")).count()
     assert written == words.long_words(spark, inp).count()
+
+
+def test_running_tally_stream_equals_batch(spark, scratch_dir):
+    from keyline.streaming import jobs
+    inp = os.path.join(scratch_dir, "in")
+    append_topic(spark, inp, "text_lines", line_rows())
+    stream = jobs.word_tally_stream(spark, table_path(inp, "text_lines"), lateness=LATENESS)
+    q = (stream.writeStream.format("memory").queryName("tally_view").outputMode("append")
+         .trigger(availableNow=True).option("checkpointLocation", os.path.join(scratch_dir, "ck")).start())
+    q.awaitTermination(120)
+    got = sorted(map(tuple, spark.table("tally_view").collect()))
+    expected = sorted(map(tuple, words.word_running_tally(spark, inp).collect()))
+    assert got == expected
