@@ -24,6 +24,21 @@ from pyspark.sql.streaming.stateful_processor import (
 DEFAULT_ORDER = ("ts_ms", "topic_partition", "topic_offset")
 
 
+class _TimerTracking:
+    """The processor's handle, noting whether it registered a timer."""
+
+    def __init__(self, handle: StatefulProcessorHandle):
+        self._handle = handle
+        self.registered = False
+
+    def registerTimer(self, expiryTimestampMs: int) -> None:
+        self.registered = True
+        self._handle.registerTimer(expiryTimestampMs)
+
+    def __getattr__(self, name):
+        return getattr(self._handle, name)
+
+
 class InOrder(StatefulProcessor):
     """Wrap a processor so that each call sees the key's rows in order.
 
@@ -39,7 +54,8 @@ class InOrder(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.inner.init(handle)
+        self.tracking = _TimerTracking(handle)
+        self.inner.init(self.tracking)
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         if self.flush_timers:
@@ -62,11 +78,14 @@ class InOrder(StatefulProcessor):
             fired = -1
             pending = sorted(self.handle.listTimers())
             while pending:
+                self.tracking.registered = False
                 for expiry in pending:
                     fired = expiry
                     yield from self.inner.handleExpiredTimer(
                         key, TimerValues(timerValues.getCurrentProcessingTimeInMs(), expiry),
                         ExpiredTimerInfo(expiry))
+                if not self.tracking.registered:
+                    break
                 pending = sorted(t for t in self.handle.listTimers() if t > fired)
 
     def handleExpiredTimer(self, key, timerValues: TimerValues,
