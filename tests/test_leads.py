@@ -175,3 +175,13 @@ def test_store_after_resume_keeps_counting_and_sent_flags(spark, scratch_dir):
            for r in leads.request_store_after_resume(spark, d).collect()}
     assert got == {"1": ("old", 4, True, True), "2": ("r", 1, True, False),
                    "3": ("held", 1, False, True)}
+
+
+def test_processing_time_replay_counts_all_other_requests(spark, scratch_dir):
+    d = run(spark, scratch_dir, "wallclock", [record(10, at(0), "a", quote("a", "r1", "1", 1)),
+                                              record(11, at(500), "b", quote("b", "r2", "1", 1)),
+                                              record(12, at(9000), "c", quote("c", "r3", "1", 1))])
+    rows = leads.leads_scheduled_wallclock(spark, d).collect()
+    assert [(r.userId, r.reference, r.deduplicatedNumber) for r in rows] == [("1", "r1", 2)]
+    r = rows[0]
+    assert r.released_at > r.scheduledAt and (r.scheduledAt - at(0)).days > 0
