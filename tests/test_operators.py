@@ -3,9 +3,11 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyline.operators.changelog import apply_changes, snapshot_changes
+from keyline.operators import components
 from keyline.operators.components import connected_components
 from keyline.operators.joins import asof_lookup
 from keyline.operators.ranking import running_count, running_max_before, top_k
@@ -115,6 +117,18 @@ def test_components_match_union_find(spark):
     assert {r.node: r.component for r in out.collect()} == expected
 
 
+@pytest.mark.parametrize("descending", [True, False])
+def test_components_of_a_long_chain_take_few_passes(spark, monkeypatch, descending):
+    passes = []
+    count = components._fingerprint
+    monkeypatch.setattr(components, "_fingerprint", lambda edges: passes.append(1) or count(edges))
+    ids = sorted(range(1000), reverse=descending)
+    nodes = spark.createDataFrame([(i,) for i in ids] + [(5000,)], "node int")
+    out = connected_components(nodes, spark.createDataFrame(list(zip(ids, ids[1:])), "src int, dst int"))
+    assert {(r.component, r["count"]) for r in out.groupBy("component").count().collect()} == {(0, 1000), (5000, 1)}
+    assert len(passes) < 20
+
+
 def test_snapshot_changes_turn_old_into_new(spark):
     old = spark.createDataFrame([("a", "1", None), ("b", "2", "x"), ("c", "3", "y")],
                                 "k string, v string, w string")
