@@ -9,9 +9,9 @@ occurs a thousand times costs ten processes, and points later than any component
 still needs are never made.
 
 Signatures are cut into bands; texts that share a band are candidates. Within a
-band every text is compared with one leader, which links a large group of copies
-in one row per text. Only texts that this leaves outside their leader's group are
-compared with the rest of the band. Candidates are verified on their full texts.
+band every text is compared with one leader, the text that meets most others, which
+links a large group of copies to its original in one row per text. Only bands in which this leaves texts outside their leader's
+group are compared further, without putting out their pairs. Candidates are verified on their full texts.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ SIMILARITY = 0.8
 #: With 20 bands of 5 rows, a pair of similarity 0.8 shares a band with probability 0.9996.
 BANDS, ROWS = 20, 5
 
+#: Bands of up to FEW texts are compared by a join, larger ones in blocks of about BLOCK texts with long signatures.
+FEW, BLOCK, LONG = 16, 1000, 512
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,9 +52,13 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.xxhash64(text).alias("key"), F.col(text).alias("text"))
     members = texts.mapInArrow(_bands, "band long, key long, weight int").distinct().checkpoint()
-    leaders = (members.groupBy("band").agg(F.min(F.struct("key", "weight")).alias("lead"), F.count("*").alias("n"))
-               .where("n > 1"))
-    shared = (members.join(leaders, "band")
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    crowded = members.join(sizes, "band").checkpoint()
+    # The original of many copies meets most of them in its bands, more than any copy does.
+    central = crowded.groupBy("key").agg(F.sum("n").alias("met"))
+    leaders = (crowded.join(central, "key").groupBy("band")
+               .agg(F.max(F.struct("met", "key", "weight")).alias("lead")))
+    shared = (crowded.join(leaders, "band")
               .select("band", "key", "weight", F.col("lead.key").alias("lead"), F.col("lead.weight").alias("lead_weight"))
               .checkpoint())
     involved = (texts.join(shared.select("key").distinct(), "key", "left_semi")
@@ -65,15 +72,20 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     parents = component_parents(links)
 
     groups = parents.select(F.col("src").alias("key"), F.col("dst").alias("group"))
-    placed = shared.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
     lead_groups = groups.select(F.col("key").alias("lead"), F.col("group").alias("lead_group"))
-    outside = (placed.join(lead_groups, "lead", "left")
-               .where(F.col("group") != F.coalesce("lead_group", "lead"))
-               .select("band", F.col("key").alias("a"), F.col("weight").alias("a_weight"), F.col("group").alias("a_group")))
-    rest = (outside.join(placed.where(F.col("key") != F.col("lead")), "band")
-            .where((F.col("a_group") != F.col("group")) & alike("weight", "a_weight")))
-    more = _verified(rest.select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")),
-                     involved, similarity).checkpoint()
+    placed = (shared.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
+              .join(lead_groups, "lead", "left")
+              .withColumn("outside", F.col("group") != F.coalesce("lead_group", "lead"))
+              .select("band", "key", "weight", "group", "outside"))
+    unsettled = placed.groupBy("band").agg(F.count("*").alias("n"), F.max("outside").alias("open")).where("open").drop("open")
+    rest = placed.join(unsettled, "band").checkpoint()
+    few = rest.where(F.col("n") <= FEW)
+    other = few.where("outside").select("band", F.col("key").alias("a"), F.col("weight").alias("a_weight"),
+                                        F.col("group").alias("a_group"))
+    pairs = (other.join(few, "band").where((F.col("a_group") != F.col("group")) & alike("weight", "a_weight"))
+             .select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")))
+    many = _likely_pairs(rest.where(F.col("n") > FEW), involved, similarity)
+    more = _verified(pairs.unionByName(many), involved, similarity).checkpoint()
     if not more.isEmpty():
         parents = component_parents(parents.unionByName(more))
 
@@ -86,6 +98,24 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     return rows.join(smallest, "group", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
+def _likely_pairs(rows: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of texts of different groups in crowded bands that long signatures find similar.
+
+    The members of a band are compared in blocks within tasks; only pairs that can
+    reach the similarity, four standard errors allowed, leave a task.
+    """
+    wanted = texts.join(rows.select("key").distinct(), "key", "left_semi")
+    signed = wanted.mapInArrow(_long_signatures, "key long, sign binary")
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    part = F.pmod(F.xxhash64("key"), parts).cast("int")
+    blocks = (rows.withColumn("parts", parts).withColumn("part", part).join(signed, "key")
+              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .select("band", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"),
+                      "part", "key", "group", "sign"))
+    return (blocks.groupBy("band", "low", "high")
+            .applyInArrow(lambda block: _compare_block(block, similarity), "a long, b long"))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Of the pairs ``a, b`` of text keys, those that are similar enough, as ``src, dst``."""
     left = texts.select(F.col("key").alias("a"), F.col("text").alias("a_text"))
@@ -170,6 +200,26 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "weight": pa.array(np.repeat(weight, BANDS))})
 
 
+def _long_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text", 1 << 19):
+        sign = signatures(*shingle_counts(Words(batch["text"])), len(batch), LONG).astype(np.uint16)
+        yield pa.record_batch({"key": batch["key"], "sign": pa.array([row.tobytes() for row in sign], pa.binary())})
+
+
+def _compare_block(block: pa.Table, similarity: float) -> pa.Table:
+    key, group, part = (block[c].to_numpy() for c in ("key", "group", "part"))
+    sign = np.frombuffer(b"".join(block["sign"].to_pylist()), np.uint16).reshape(len(key), LONG)
+    least = (similarity - 4 * np.sqrt(similarity * (1 - similarity) / LONG)) * LONG
+    within = part.min() == part.max()
+    found = []
+    for i in range(len(key)):
+        others = np.flatnonzero((group != group[i]) & ((key > key[i]) if within else (part > part[i])))
+        near = others[(sign[others] == sign[i]).sum(1) >= least]
+        found.append(np.c_[np.full(len(near), key[i]), key[near]])
+    pairs = np.sort(np.concatenate(found), 1)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
 def similarities(a: pa.Array, b: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of the shingle multisets of each pair of texts."""
     sides = [shingle_counts(Words(x)) for x in (a, b)]
