@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import mixture, repeated_spans, weighted_minhash
+from keyline.llm import language, mixture, repeated_spans, toxicity, weighted_minhash
 from keyline.llm.words import SPACE_PATTERN, SPACES
 
 
@@ -31,3 +31,22 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words a mix of all sources, weighted 5, 2, 1 in turn, takes from each document."""
     return (mixture.takes(_table(spark, sf_dir, "documents"))
             .select("doc_id", "size", "source_size", "target", "taken"))
+
+
+def _remainder(divisor: int) -> F.Column:
+    """Splits documents into folds by their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor, F.lit(-1))
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of four folds in five."""
+    scores = toxicity.toxicity_scores(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"),
+                                      _remainder(5) > 0)
+    return scores.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document's text, learned from three folds in four."""
+    found = language.predict_languages(_table(spark, sf_dir, "documents"), _remainder(4).isin(0, 1, 3))
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
