@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import language, mixture, repeated_spans, toxicity, weighted_minhash
+from keyline.llm import language, mixture, pieces, quality, repeated_spans, toxicity, weighted_minhash
 from keyline.llm.words import SPACE_PATTERN, SPACES
 
 
@@ -50,3 +52,23 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of each document's text, learned from three folds in four."""
     found = language.predict_languages(_table(spark, sf_dir, "documents"), _remainder(4).isin(0, 1, 3))
     return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality score of each document and whether it is good enough to keep."""
+    scores = quality.quality_scores(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return scores.select("doc_id", "quality_score", "quality_keep")
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Piece ids of each document's text, and whether decoding them gives the text back."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    encoded = pieces.encode(docs, piece_model())
+    decoded = pieces.decode(encoded, piece_model(), into="decoded")
+    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
+                          F.col("decoded").eqNullSafe(F.translate("text", pieces.SPACE, " ")).alias("restored"))

@@ -21,10 +21,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyline.llm.words import BASES, Words, mix, slices, span_hashes
+from keyline.llm.words import BASES, WORD_PATTERN, Words, mix, slices, span_hashes
 from keyline.operators.components import component_parents
 from keyline.session import checkpoint_dir
 
@@ -39,8 +39,7 @@ FEW, BLOCK, LONG = 16, 1000, 512
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                           similarity: float = SIMILARITY) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id`` for every row of ``docs``; linked texts share a class.
 
     Two texts are linked if the weighted Jaccard similarity of their shingle
@@ -49,6 +48,33 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     texts and texts without words are copies of nothing and form their own classes
     by id.
     """
+    rows = _groups(docs, text, similarity)
+    smallest = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("class_id"))
+    return rows.join(smallest, "group", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+
+
+def keep_one_of_each(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each class the one with the smallest id stays.
+
+    Of repeated rows one stays. Texts without words stay as they are.
+    """
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+    chosen = (_groups(docs, text, similarity).where("group is not null").groupBy("group").agg(smallest.alias("one"))
+              .select(F.col("one.key").alias("_key")))
+    one = Window.partitionBy("_key").orderBy(F.asc_nulls_last("_id"))
+    packed = docs.select(F.xxhash64(text).alias("_key"), F.col("doc_id").alias("_id"), F.struct(*docs.columns).alias("_row"))
+    with_words = packed.where(has_words(f"_row.{text}")).withColumn("_n", F.row_number().over(one)).where("_n = 1")
+    kept = with_words.join(chosen, "_key", "left_semi").select("_row")
+    return (kept.unionByName(packed.where(~has_words(f"_row.{text}")).select("_row"))
+            .select(*[F.col("_row")[c].alias(c) for c in docs.columns]))
+
+
+def has_words(text: str) -> F.Column:
+    return F.coalesce(F.col(text).rlike(WORD_PATTERN), F.lit(False))
+
+
+def _groups(docs: DataFrame, text: str, similarity: float) -> DataFrame:
+    """``doc_id, key, group`` of every row: the hash of its text and the smallest hash of the linked texts."""
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.xxhash64(text).alias("key"), F.col(text).alias("text"))
     members = texts.mapInArrow(_bands, "band long, key long, weight int").distinct().checkpoint()
@@ -89,13 +115,9 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     if not more.isEmpty():
         parents = component_parents(parents.unionByName(more))
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("src"),
-                       F.coalesce(F.length(F.regexp_replace(F.substring(text, 1, 64), r"[\x20\x09-\x0D]+", "")) > 0,
-                                  F.lit(False)).alias("_begins"), F.col(text).rlike(r"[^\x20\x09-\x0D]").alias("_rest"))
-    rows = rows.select("doc_id", F.when(F.col("_begins") | F.col("_rest"), F.col("src")).alias("src"))
-    rows = rows.join(parents, "src", "left").select("doc_id", F.coalesce("dst", "src").alias("group"))
-    smallest = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("class_id"))
-    return rows.join(smallest, "group", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    rows = docs.select("doc_id", F.when(has_words(text), F.xxhash64(text)).alias("key"))
+    return (rows.join(parents.withColumnRenamed("src", "key"), "key", "left")
+            .select("doc_id", "key", F.coalesce("dst", "key").alias("group")))
 
 
 def _likely_pairs(rows: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
