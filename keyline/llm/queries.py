@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyline.llm import language, mixture, pieces, quality, repeated_spans, toxicity, weighted_minhash
+from keyline.llm import (conversations, language, mixture, near_vectors, neighbours, pieces, quality,
+                         repeated_spans, toxicity, weighted_minhash)
 from keyline.llm.words import SPACE_PATTERN, SPACES
 
 
@@ -72,3 +73,19 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     decoded = pieces.decode(encoded, piece_model(), into="decoded")
     return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
                           F.col("decoded").eqNullSafe(F.translate("text", pieces.SPACE, " ")).alias("restored"))
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and components of near-duplicate embeddings."""
+    return near_vectors.near_duplicate_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.nearest_vectors(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def rendered_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Complete conversations as training text, without their logged snapshots."""
+    turns = _table(spark, sf_dir, "conversations")
+    return conversations.render(turns, conversations.complete_conversations(turns))
