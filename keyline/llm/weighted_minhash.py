@@ -127,13 +127,13 @@ def _likely_pairs(rows: DataFrame, texts: DataFrame, similarity: float) -> DataF
     reach the similarity, four standard errors allowed, leave a task.
     """
     wanted = texts.join(rows.select("key").distinct(), "key", "left_semi")
-    signed = wanted.mapInArrow(_long_signatures, "key long, sign binary")
+    signed = wanted.mapInArrow(_long_signatures, "key long, sign binary, bands binary")
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
     part = F.pmod(F.xxhash64("key"), parts).cast("int")
     blocks = (rows.withColumn("parts", parts).withColumn("part", part).join(signed, "key")
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .select("band", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"),
-                      "part", "key", "group", "sign"))
+                      "part", "key", "group", "sign", "bands"))
     return (blocks.groupBy("band", "low", "high")
             .applyInArrow(lambda block: _compare_block(block, similarity), "a long, b long"))
 
@@ -207,15 +207,20 @@ def signatures(doc: np.ndarray, item: np.ndarray, count: np.ndarray, n: int, siz
         horizon = horizon * 2
 
 
+def band_hashes(doc: np.ndarray, item: np.ndarray, count: np.ndarray, n: int) -> np.ndarray:
+    """One hash for each document and band of its signature."""
+    sign = signatures(doc, item, count, n).reshape(n, BANDS, ROWS)
+    bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (n, BANDS)).copy()
+    for row in range(ROWS):
+        bands = mix(bands * np.uint64(BASES[1]) + sign[:, :, row])
+    return bands
+
+
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    base = np.uint64(BASES[1])
     for batch in slices(batches, "text"):
         doc, item, count = shingle_counts(Words(batch["text"]))
         some = np.unique(doc)
-        sign = signatures(doc, item, count, len(batch))[some].reshape(len(some), BANDS, ROWS)
-        bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(some), BANDS)).copy()
-        for row in range(ROWS):
-            bands = mix(bands * base + sign[:, :, row])
+        bands = band_hashes(doc, item, count, len(batch))[some]
         weight = np.bincount(doc, count, len(batch))[some].astype(np.int32)
         yield pa.record_batch({"band": pa.array(bands.ravel().view(np.int64)),
                                "key": batch["key"].take(pa.array(np.repeat(some, BANDS))),
@@ -224,19 +229,26 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _long_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", 1 << 19):
-        sign = signatures(*shingle_counts(Words(batch["text"])), len(batch), LONG).astype(np.uint16)
-        yield pa.record_batch({"key": batch["key"], "sign": pa.array([row.tobytes() for row in sign], pa.binary())})
+        counts = shingle_counts(Words(batch["text"]))
+        sign = signatures(*counts, len(batch), LONG).astype(np.uint16)
+        bands = band_hashes(*counts, len(batch))
+        yield pa.record_batch({"key": batch["key"], "sign": pa.array([row.tobytes() for row in sign], pa.binary()),
+                               "bands": pa.array([row.tobytes() for row in bands], pa.binary())})
 
 
 def _compare_block(block: pa.Table, similarity: float) -> pa.Table:
     key, group, part = (block[c].to_numpy() for c in ("key", "group", "part"))
     sign = np.frombuffer(b"".join(block["sign"].to_pylist()), np.uint16).reshape(len(key), LONG)
+    bands = np.frombuffer(b"".join(block["bands"].to_pylist()), np.int64).reshape(len(key), BANDS)
+    here = int(np.flatnonzero(bands[0] == block["band"][0].as_py())[0])
     least = (similarity - 4 * np.sqrt(similarity * (1 - similarity) / LONG)) * LONG
     within = part.min() == part.max()
     found = []
     for i in range(len(key)):
         others = np.flatnonzero((group != group[i]) & ((key > key[i]) if within else (part > part[i])))
         near = others[(sign[others] == sign[i]).sum(1) >= least]
+        # A pair that shares several bands leaves the first of them only.
+        near = near[(bands[near] == bands[i]).argmax(1) == here]
         found.append(np.c_[np.full(len(near), key[i]), key[near]])
     pairs = np.sort(np.concatenate(found), 1)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
