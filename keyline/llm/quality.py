@@ -32,9 +32,9 @@ BAD, SILENT, GOOD = 0, 1, 2
 #: What is known of every rule beforehand: how often it votes bad on good texts at most, and on bad ones at least.
 #: Without this, texts that only one rule objects to could pass for a second kind of good texts.
 FALSE_ALARMS, HITS = 0.002, 0.2
-FEATURES = 1 << 12
+FEATURES = 1 << 10
 #: Texts on which the scorer is trained.
-TRAINING_TEXTS = 6_000
+TRAINING_TEXTS = 4_000
 KEEP = 0.5
 
 #: Shapes of bytes: lower case, upper case, digit, white space, beyond ASCII; every other mark is its own.
