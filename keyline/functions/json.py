@@ -61,7 +61,7 @@ def is_single_object(payload: Column, parsed: Column) -> Column:
         parsed.isNotNull()
         & F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT"))
         & outside.rlike(f"^{_JSON_SPACE}\\{{")
-        & outside.rlike(f"\\}}{_JSON_SPACE}$")
+        & outside.rlike(f"\\}}{_JSON_SPACE}\\z")
         & _closes_once(brackets)
     )
 
@@ -131,7 +131,7 @@ def lenient_int(name: str) -> tuple[Column, Column]:
         F.when(k.isNull() | (k == "null"), F.lit(0))
         .when(k == "number", F.try_variant_get(value_var, "$", "int"))
         .when((k == "string") & (as_text == ""), F.lit(0))
-        .when((k == "string") & as_text.rlike(r"^[+-]?[0-9]+$"), as_text.try_cast("int"))
+        .when((k == "string") & as_text.rlike(r"^[+-]?[0-9]+\z"), as_text.try_cast("int"))
     )
     return value.cast("int"), value.isNotNull()
 

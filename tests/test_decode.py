@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from keyline.plans import contacts, leads, quotes
 from tests.builders import at, folder, record, write_topics
@@ -107,3 +108,12 @@ def test_stored_requests_of_three_releases(spark, scratch_dir):
     assert got == {"u1": ("u1", 2, ("A", "1"), 0, False, False),
                    "u2": ("u2", 1, ("B", None), 4, False, False),
                    "u3": ("u3", 1, ("C", None), 1, True, False)}
+
+
+def test_only_json_white_space_may_follow_an_object_or_number(spark):
+    from keyline.functions.json import is_single_object
+
+    rows = spark.createDataFrame([('{"a": 1} \n', True), ('{"a": 1}\u0085', False), ('{"a": 1} ', False)],
+                                 "payload string, single boolean")
+    found = rows.select("single", is_single_object(F.col("payload"), F.try_parse_json("payload")).alias("found"))
+    assert all(r.single == bool(r.found) for r in found.collect())
