@@ -211,7 +211,7 @@ def decode(docs: DataFrame, model_file: str, into: str = "text") -> DataFrame:
 
 
 def _id_lists(ids: list[list[int] | None]) -> pa.Array:
-    return pa.array([None if x is None else np.array(x, np.int32) for x in ids], pa.list_(pa.int32()))
+    return pa.array(ids, pa.list_(pa.int32()))
 
 
 def _encode(batches: Iterator[pa.RecordBatch], proto: bytes) -> Iterator[pa.RecordBatch]:
@@ -227,7 +227,11 @@ def _decode(batches: Iterator[pa.RecordBatch], proto: bytes) -> Iterator[pa.Reco
     for batch in batches:
         for at in range(0, len(batch), 200):
             part = batch.slice(at, 200)
-            texts = [None if x is None else processor.decode(x) if x else "" for x in part["piece_ids"].to_pylist()]
+            ids = part["piece_ids"].flatten().to_numpy().tolist()
+            ends = np.cumsum(part["piece_ids"].value_lengths().fill_null(0).to_numpy()).tolist()
+            lists = [ids[a:b] for a, b in zip([0, *ends], ends)]
+            found = iter(processor.decode([x for x in lists if x]) if ids else ())
+            texts = [next(found) if x else "" if known.as_py() else None for x, known in zip(lists, part["piece_ids"].is_valid())]
             yield pa.record_batch({"_row": part["_row"], "_text": pa.array(texts, pa.string())})
 
 
