@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.operators.changelog import apply_changes
-from keyline.plans.contacts import CONTACT_FIELDS, contact_changelog_compaction, contact_snapshot_merge
+from keyline.plans.contacts import (
+    CONTACT_FIELDS, contact_changelog_compaction, contact_rejects, contact_snapshot_merge,
+)
 from keyline.plans.leads import (
     encode_requests, leads_scheduled, publish_released, release_due, restore_request_store,
 )
@@ -29,6 +31,11 @@ def write_quote_rejects(spark: SparkSession, data_dir: str, path: str) -> int:
     return _write(quote_rejects(spark, data_dir), path)
 
 
+def write_contact_rejects(spark: SparkSession, data_dir: str, path: str) -> int:
+    """Write rejected contact records to a quarantine folder; return how many were set aside."""
+    return _write(contact_rejects(spark, data_dir), path)
+
+
 def write_compacted_contacts(spark: SparkSession, data_dir: str, path: str) -> int:
     """Write the compacted contact log (latest record per key) as a new topic folder."""
     return _write(contact_changelog_compaction(spark, data_dir), path)

@@ -13,6 +13,7 @@ the queries within ``--stop-timeout`` seconds (10 by default).
 from __future__ import annotations
 
 import argparse
+import hashlib
 import os
 import signal
 import threading
@@ -25,15 +26,20 @@ from pyspark.sql.streaming import StreamingQuery
 from keyline.operators.decode import QUOTE_COLUMNS, accepted
 from keyline.plans.common import STORE_RESTART
 from keyline.plans.contacts import contact_table
-from keyline.plans.leads import encode_requests, enriched_columns, match_requests
+from keyline.plans.leads import (
+    encode_requests, enriched_columns, match_requests, publish_released,
+)
 from keyline.plans.words import count_changelog
 from keyline.session import build_session
-from keyline.sources.topics import QUOTE_EVENTS, TEXT_LINES, table_path
+from keyline.sources.topics import (
+    CONTACT_CHANGELOG, QUOTE_EVENTS, REQUEST_STORE_CHANGELOG, TEXT_LINES, WORD_STORE_CHANGELOG,
+    table_path,
+)
 from keyline.streaming import jobs
 
 JOB_NAMES = ("long_words", "long_word_counts", "long_word_counts_resume", "leads_enriched",
-             "leads_deduplicated", "leads_scheduled", "leads_scheduled_wallclock",
-             "leads_scheduled_resume")
+             "leads_enriched_live", "leads_deduplicated", "leads_scheduled",
+             "leads_scheduled_wallclock", "leads_scheduled_resume")
 
 
 def _sink(df: DataFrame, path: str, checkpoint: str, name: str, available_now: bool,
@@ -58,18 +64,36 @@ def _batch_sink(df: DataFrame, write_batch, checkpoint: str, name: str, availabl
     return writer.start()
 
 
-def batch_folder(path: str, batch_id: int) -> str:
-    """Each micro-batch writes its own folder, so a replayed batch overwrites, not duplicates."""
-    return os.path.join(path, f"batch_id={batch_id}")
+def batch_folder(path: str, checkpoint: str, batch_id: int) -> str:
+    """The folder of one micro-batch of one stream, known by its checkpoint.
+
+    A replayed batch overwrites its own folder, and no other stream's.
+    """
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    return os.path.join(path, f"stream={stream}", f"batch_id={batch_id}")
+
+
+def _begin_changelog(restored: DataFrame, path: str, checkpoint: str) -> None:
+    """Start a stream's store changelog with the restored records, so that it is complete by itself."""
+    jobs.as_changelog(restored).write.mode("ignore").parquet(batch_folder(path, checkpoint, -1))
 
 
 def start_job(spark: SparkSession, job: str, input_dir: str, output_dir: str, checkpoint_dir: str,
               available_now: bool = False, store_dir: str | None = None,
-              lateness: str = jobs.DEFAULT_LATENESS) -> list[StreamingQuery]:
-    """Start the queries of one streaming application and return them."""
+              lateness: str = jobs.DEFAULT_LATENESS, finish: bool = False,
+              restart: str = STORE_RESTART) -> list[StreamingQuery]:
+    """Start the queries of one streaming application and return them.
+
+    ``finish`` runs the clock of an event-time release past every deadline, so
+    that nobody stays held after the last record. ``restart`` is the moment from
+    which a resumed release sends restored requests.
+    """
     lines = table_path(input_dir, TEXT_LINES)
     quotes = table_path(input_dir, QUOTE_EVENTS)
     store_dir = store_dir or input_dir
+    clock = os.path.join(checkpoint_dir, "clock")
+    if job in ("leads_scheduled", "leads_scheduled_resume"):
+        jobs.write_clock(spark, clock, finish)
 
     def ck(part: str) -> str:
         return os.path.join(checkpoint_dir, part)
@@ -78,25 +102,34 @@ def start_job(spark: SparkSession, job: str, input_dir: str, output_dir: str, ch
         return os.path.join(output_dir, part)
 
     if job == "long_words":
-        df = jobs.long_words_stream(spark, lines, lateness=lateness)
+        df = jobs.long_words_stream(spark, lines)
         return [_sink(df, out("long_words"), ck("long_words"), job, available_now)]
 
     if job in ("long_word_counts", "long_word_counts_resume"):
-        restored = jobs.restored_word_counts(spark, store_dir) if job.endswith("resume") else None
-        counts = jobs.word_counts_stream(spark, lines, lateness=lateness)
-        target = out("word_store_changelog")
+        counts = jobs.word_counts_stream(spark, lines)
+        target = table_path(output_dir, WORD_STORE_CHANGELOG)
+        restored = None
+        if job == "long_word_counts_resume":
+            restored = jobs.stored_once(jobs.restored_word_counts(spark, store_dir), ck("restored"))
+            _begin_changelog(count_changelog(restored, F.current_timestamp()), target, ck("word_counts"))
 
         def write(batch: DataFrame, batch_id: int) -> None:
             # Updated counts go back to the store changelog: restored + counted so far.
             updated = jobs.with_restored_counts(batch, restored)
-            count_changelog(updated, F.current_timestamp()).write.mode("overwrite").parquet(
-                batch_folder(target, batch_id))
+            jobs.as_changelog(count_changelog(updated, F.current_timestamp())).write.mode(
+                "overwrite").parquet(batch_folder(target, ck("word_counts"), batch_id))
 
         return [_batch_sink(counts, write, ck("word_counts"), job, available_now)]
 
+    if job == "leads_enriched_live":
+        live = jobs.live_requests_stream(spark, quotes, table_path(input_dir, CONTACT_CHANGELOG))
+        return [_sink(jobs.live_requests_encoded(live), out("contact_requests"),
+                      ck("contact_requests"), job, available_now)]
+
     if job == "leads_enriched":
-        classified = jobs.quote_stream(spark, quotes, lateness=lateness)
-        matched = match_requests(accepted(classified, QUOTE_COLUMNS), contact_table(spark, input_dir))
+        classified = jobs.quote_stream(spark, quotes)
+        contacts = jobs.stored_once(contact_table(spark, input_dir))
+        matched = match_requests(accepted(classified, QUOTE_COLUMNS), contacts)
         members = [F.col(c) for c in ["userId", "quotesNumber", "reference", "contactDetails"]]
         requests = encode_requests(enriched_columns(matched), members).select(
             "topic_partition", "topic_offset", "record_key", "payload")
@@ -105,7 +138,7 @@ def start_job(spark: SparkSession, job: str, input_dir: str, output_dir: str, ch
                       job + "_rejects", available_now)]
 
     if job == "leads_deduplicated":
-        matched = jobs.requests_stream(spark, quotes, input_dir, lateness=lateness)
+        matched = jobs.requests_stream(spark, quotes, input_dir)
         first = jobs.first_requests_stream(matched)
         members = [F.col(c) for c in ["userId", "quotesNumber", "reference", "contactDetails",
                                       "deduplicatedNumber"]]
@@ -113,30 +146,37 @@ def start_job(spark: SparkSession, job: str, input_dir: str, output_dir: str, ch
         return [_sink(records, out("contact_requests"), ck("contact_requests"), job, available_now)]
 
     if job == "leads_scheduled":
-        matched = jobs.requests_stream(spark, quotes, input_dir, lateness=lateness, clock="event")
+        matched = jobs.requests_stream(spark, quotes, input_dir, lateness=lateness, clock_path=clock)
         released = jobs.released_stream(matched, clock="event")
-        return [_sink(jobs.publish(released), out("contact_requests"), ck("contact_requests"), job,
+        return [_sink(publish_released(released), out("contact_requests"), ck("contact_requests"), job,
                       available_now)]
 
     if job == "leads_scheduled_wallclock":
-        matched = jobs.requests_stream(spark, quotes, input_dir, lateness=lateness)
+        matched = jobs.requests_stream(spark, quotes, input_dir)
         released = jobs.released_stream(matched, clock="processing")
-        return [_sink(jobs.publish(released), out("contact_requests"), ck("contact_requests"), job,
+        return [_sink(publish_released(released), out("contact_requests"), ck("contact_requests"), job,
                       False, interval="1 second")]
 
     if job == "leads_scheduled_resume":
-        restored = jobs.restored_store(spark, store_dir)
-        matched = jobs.requests_stream(spark, quotes, input_dir, lateness=lateness, clock="event")
-        released = jobs.released_stream(matched, clock="event", restored=restored, restart=STORE_RESTART)
-        requests_path, store_path = out("contact_requests"), out("request_store_changelog")
+        restored = jobs.stored_once(jobs.restored_store(spark, store_dir), ck("restored"))
+        matched = jobs.requests_stream(spark, quotes, input_dir, lateness=lateness, clock_path=clock)
+        changes = jobs.released_stream(matched, clock="event", restored=restored, restart=restart,
+                                       changes=True)
+        requests_path = out("contact_requests")
+        store_path = table_path(output_dir, REQUEST_STORE_CHANGELOG)
+        _begin_changelog(publish_released(restored.withColumn("released_at", F.current_timestamp())),
+                         store_path, ck("release"))
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            published = jobs.publish(batch)
-            published.write.mode("overwrite").parquet(batch_folder(requests_path, batch_id))
-            # The store update of a release is the request marked as sent.
-            published.write.mode("overwrite").parquet(batch_folder(store_path, batch_id))
+            # Kept for both writes, so that the keyed state is processed once.
+            batch.persist()
+            publish_released(batch.where(F.col("released_at").isNotNull())).write.mode(
+                "overwrite").parquet(batch_folder(requests_path, ck("release"), batch_id))
+            jobs.request_store_changes(batch).write.mode("overwrite").parquet(
+                batch_folder(store_path, ck("release"), batch_id))
+            batch.unpersist()
 
-        return [_batch_sink(released, write, ck("release"), job, available_now, mode="append")]
+        return [_batch_sink(changes, write, ck("release"), job, available_now, mode="append")]
 
     raise ValueError(f"unknown job {job!r}; expected one of {', '.join(JOB_NAMES)}")
 
@@ -173,14 +213,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
     parser.add_argument("--store", help="folder with the store changelogs to restore from")
     parser.add_argument("--available-now", action="store_true", help="process what is there, then stop")
-    parser.add_argument("--lateness", default=jobs.DEFAULT_LATENESS)
+    parser.add_argument("--lateness", default=jobs.DEFAULT_LATENESS,
+                        help="how long event-time releases wait for late records")
+    parser.add_argument("--finish", action="store_true",
+                        help="release every held request after the last record")
+    parser.add_argument("--restart", default=STORE_RESTART,
+                        help="moment from which a resumed release sends restored requests")
     parser.add_argument("--stop-timeout", type=float, default=10.0)
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master, app_name=f"keyline-{args.job}",
                           extra={"spark.sql.streaming.stopTimeout": str(int(args.stop_timeout * 1000))})
+    if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(os.path.join(args.checkpoint, "tables"))
     queries = start_job(spark, args.job, args.input, args.output, args.checkpoint,
-                        available_now=args.available_now, store_dir=args.store, lateness=args.lateness)
+                        available_now=args.available_now, store_dir=args.store, lateness=args.lateness,
+                        finish=args.finish, restart=args.restart)
     run(queries, args.available_now, args.stop_timeout)
 
 

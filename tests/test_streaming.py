@@ -3,8 +3,6 @@
 import os
 import random
 
-from pyspark.sql import functions as F
-
 from keyline.plans import leads, words
 from keyline.sources.topics import TOPIC_SCHEMAS, table_path
 from keyline.streaming.apps import start_job
@@ -53,6 +51,10 @@ def test_long_words_stream_equals_batch_across_restart(spark, scratch_dir):
     assert got == sorted(map(tuple, expected.select(*cols).collect()), key=str)
 
 
+def restored_words(spark, folder):
+    return {r.word: r.word_count for r in words.word_store_restore(spark, folder).collect()}
+
+
 def test_word_count_state_and_changelog(spark, scratch_dir):
     inp, out, ck = (os.path.join(scratch_dir, p) for p in ("in", "out", "ck"))
     rows = line_rows()
@@ -60,11 +62,8 @@ def test_word_count_state_and_changelog(spark, scratch_dir):
     run_available(spark, "long_word_counts", inp, out, ck)
     append_topic(spark, inp, "text_lines", rows[60:])
     run_available(spark, "long_word_counts", inp, out, ck)
-    log = spark.read.parquet(os.path.join(out, "word_store_changelog"))
-    latest = {r.record_key: int.from_bytes(r.payload, "big", signed=True)
-              for r in log.groupBy("record_key").agg(F.max("payload").alias("payload")).collect()}
     expected = {r.word: r.word_count for r in words.long_word_counts(spark, inp).collect()}
-    assert latest == expected
+    assert restored_words(spark, out) == expected
     from keyline.streaming.state import state_table
     state = state_table(spark, os.path.join(ck, "word_counts"))
     assert {r.key.word: r.value["count"] for r in state.collect()} == expected
@@ -108,11 +107,9 @@ def test_delayed_release_stream_equals_batch_and_emits_once(spark, scratch_dir):
     rows = quote_rows()
     expected_dir = os.path.join(scratch_dir, "expected")
     write_topics(spark, expected_dir, {"contact_changelog": contact_rows(), "quote_events": rows})
-    # A late, unmatched record pushes the watermark past every deadline.
-    sentinel = record(9999, at(100000), "end", quote("end", "r", "nobody", 1))
-    for chunk in (rows[:40], rows[40:], [sentinel]):
+    for chunk in (rows[:40], rows[40:]):
         append_topic(spark, inp, "quote_events", chunk)
-        run_available(spark, "leads_scheduled", inp, out, ck)
+        run_available(spark, "leads_scheduled", inp, out, ck, finish=chunk[-1] is rows[-1])
     run_available(spark, "leads_scheduled", inp, out, ck)  # a restart after all releases
     published = spark.read.parquet(os.path.join(out, "contact_requests")).collect()
     expected = leads.leads_scheduled_publish(spark, expected_dir).collect()
@@ -120,6 +117,33 @@ def test_delayed_release_stream_equals_batch_and_emits_once(spark, scratch_dir):
         sorted((r.record_key, r.payload, r.ts) for r in expected)
 
 
+def test_late_requests_are_released_and_late_copies_change_nothing(spark, scratch_dir):
+    inp, out, ck = (os.path.join(scratch_dir, p) for p in ("in", "out", "ck"))
+    write_topics(spark, inp, {"contact_changelog": contact_rows()})
+    early = record(1, at(30000), "q1", quote("q1", "r", "100", 1))
+    late = record(2, at(30000 - 6 * 3600), "q2", quote("q2", "r", "101", 1))
+    a_day_on = record(3, at(30000 + 86400), "q3", quote("q3", "r", "102", 1))
+    for chunk in ([early], [late], [a_day_on], [early, late]):
+        append_topic(spark, inp, "quote_events", chunk)
+        run_available(spark, "leads_scheduled", inp, out, ck, finish=chunk[0] is early and len(chunk) > 1)
+    published = spark.read.parquet(os.path.join(out, "contact_requests")).collect()
+    expected = leads.leads_scheduled_publish(spark, inp).collect()
+    assert sorted(map(tuple, published)) == sorted(map(tuple, expected))
+    assert len(published) == 3
+
+
+def test_live_join_application_writes_each_request_once(spark, scratch_dir):
+    inp, out, ck = (os.path.join(scratch_dir, p) for p in ("in", "out", "ck"))
+    append_topic(spark, inp, "contact_changelog", contact_rows())
+    rows = quote_rows()
+    for chunk in (rows[:50], rows[40:]):
+        append_topic(spark, inp, "quote_events", chunk)
+        run_available(spark, "leads_enriched_live", inp, out, ck)
+    got = spark.read.parquet(os.path.join(out, "contact_requests")).select("topic_partition", "topic_offset")
+    expected = leads.leads_enriched_live(spark, inp).select("topic_partition", "topic_offset")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_contact_table_stream_and_live_join_stream(spark, scratch_dir):
     from keyline.plans import contacts
     from keyline.streaming import jobs
@@ -134,7 +158,7 @@ def test_contact_table_stream_and_live_join_stream(spark, scratch_dir):
     append_topic(spark, inp, "contact_changelog", versions[:2] + versions[4:])
     append_topic(spark, inp, "contact_changelog", versions[2:4])
     append_topic(spark, inp, "quote_events", quotes_rows)
-    table = jobs.contact_table_stream(spark, table_path(inp, "contact_changelog"), lateness=LATENESS)
+    table = jobs.contact_table_stream(spark, table_path(inp, "contact_changelog"))
     q = (table.writeStream.format("memory").queryName("contact_table_view").outputMode("update")
          .trigger(availableNow=True).option("checkpointLocation", os.path.join(scratch_dir, "ck1")).start())
     q.awaitTermination(120)
@@ -144,7 +168,7 @@ def test_contact_table_stream_and_live_join_stream(spark, scratch_dir):
     live = {k: r.name for k, r in latest.items() if not r.deleted}
     assert live == {r.record_key: r.name for r in contacts.contact_table(spark, inp).collect()}
     stream = jobs.live_requests_stream(spark, table_path(inp, "quote_events"),
-                                       table_path(inp, "contact_changelog"), lateness=LATENESS)
+                                       table_path(inp, "contact_changelog"))
     q = (stream.writeStream.format("memory").queryName("live_view").outputMode("append")
          .trigger(availableNow=True).option("checkpointLocation", os.path.join(scratch_dir, "ck2")).start())
     q.awaitTermination(120)
@@ -172,16 +196,19 @@ def test_resumed_release_stream_equals_batch(spark, scratch_dir):
     expected_dir = os.path.join(scratch_dir, "expected")
     write_topics(spark, expected_dir, {"contact_changelog": contact_rows(), "quote_events": rows,
                                        "request_store_changelog": store_rows()})
-    sentinel = record(9999, at(100000), "end", quote("end", "r", "nobody", 1))
-    for chunk in (rows[:40], rows[40:], [sentinel]):
+    for chunk in (rows[:40], rows[40:]):
         append_topic(spark, inp, "quote_events", chunk)
-        run_available(spark, "leads_scheduled_resume", inp, out, ck)
+        run_available(spark, "leads_scheduled_resume", inp, out, ck, finish=chunk[-1] is rows[-1])
     published = spark.read.parquet(os.path.join(out, "contact_requests")).collect()
     expected = leads.publish_released(leads.leads_scheduled_resume(spark, expected_dir)).collect()
     assert sorted((r.record_key, r.payload, r.ts) for r in published) == \
         sorted((r.record_key, r.payload, r.ts) for r in expected)
     assert {r.record_key for r in published} >= {"100"}
     assert "101" not in {r.record_key for r in published}
+    columns = ["record_key", "reference", "deduplicatedNumber", "scheduledAt", "forwarded"]
+    store = leads.restore_request_store(spark, out).select(columns).collect()
+    after = leads.request_store_after_resume(spark, expected_dir).select(columns).collect()
+    assert sorted(map(str, store)) == sorted(map(str, after))
 
 
 def test_processing_time_release_is_once_per_user_and_stops_quickly(spark, scratch_dir):
@@ -192,7 +219,7 @@ def test_processing_time_release_is_once_per_user_and_stops_quickly(spark, scrat
     write_topics(spark, inp, {"contact_changelog": contact_rows()})
     rows = quote_rows()
     append_topic(spark, inp, "quote_events", rows)
-    matched = jobs.requests_stream(spark, table_path(inp, "quote_events"), inp, lateness=LATENESS)
+    matched = jobs.requests_stream(spark, table_path(inp, "quote_events"), inp)
     released = jobs.released_stream(matched, delay_seconds=2, clock="processing")
     query = (released.writeStream.format("memory").queryName("wallclock_view").outputMode("append")
              .trigger(processingTime="1 second")
@@ -223,12 +250,22 @@ def test_resumed_word_counts_add_to_restored_store(spark, scratch_dir):
     write_topics(spark, inp, {"word_store_changelog": store})
     append_topic(spark, inp, "text_lines", line_rows())
     run_available(spark, "long_word_counts_resume", inp, out, ck)
-    log = spark.read.parquet(os.path.join(out, "word_store_changelog"))
-    latest = {r.record_key: int.from_bytes(r.payload, "big", signed=True)
-              for r in log.groupBy("record_key").agg(F.max("payload").alias("payload")).collect()}
-    expected = {r.word: r.word_count for r in words.long_word_counts_resume(spark, inp).collect()
-                if r.added > 0}
-    assert latest == expected
+    expected = {r.word: r.word_count for r in words.long_word_counts_resume(spark, inp).collect()}
+    assert restored_words(spark, out) == expected
+
+
+def test_word_counts_go_on_from_their_own_changelog(spark, scratch_dir):
+    first, second, out, ck1, ck2 = (os.path.join(scratch_dir, p) for p in ("a", "b", "out", "ck1", "ck2"))
+    rows = line_rows()
+    append_topic(spark, first, "text_lines", rows[:60])
+    run_available(spark, "long_word_counts", first, out, ck1)
+    append_topic(spark, second, "text_lines", rows[60:90])
+    run_available(spark, "long_word_counts_resume", second, out, ck2, store_dir=out)
+    append_topic(spark, second, "text_lines", rows[90:])
+    run_available(spark, "long_word_counts_resume", second, out, ck2, store_dir=out)
+    append_topic(spark, first, "text_lines", rows[60:])
+    expected = {r.word: r.word_count for r in words.long_word_counts(spark, first).collect()}
+    assert restored_words(spark, out) == expected
 
 
 def test_enrichment_app_writes_requests_and_quarantine(spark, scratch_dir):
@@ -269,7 +306,7 @@ def test_running_tally_stream_equals_batch(spark, scratch_dir):
     from keyline.streaming import jobs
     inp = os.path.join(scratch_dir, "in")
     append_topic(spark, inp, "text_lines", line_rows())
-    stream = jobs.word_tally_stream(spark, table_path(inp, "text_lines"), lateness=LATENESS)
+    stream = jobs.word_tally_stream(spark, table_path(inp, "text_lines"))
     q = (stream.writeStream.format("memory").queryName("tally_view").outputMode("append")
          .trigger(availableNow=True).option("checkpointLocation", os.path.join(scratch_dir, "ck")).start())
     q.awaitTermination(120)
