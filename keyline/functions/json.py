@@ -26,9 +26,6 @@ from pyspark.sql import functions as F
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _JSON_SPACE = "[ \t\r\n]*"
 
-# Top-level JSON kinds reported by the drift and type checks.
-KINDS = ("string", "number", "boolean", "null", "object", "array")
-
 
 def parse(payload: Column) -> Column:
     """VARIANT of a payload, or null when it is not valid JSON."""
@@ -106,9 +103,22 @@ def parse_members(df: DataFrame, payload: str, members: dict[str, str]) -> DataF
         *[kind_of_schema(F.col(f"_s_{name}")).alias(f"_k_{name}") for name in members])
 
 
-def member_text(name: str) -> Column:
+def member_text(name: str, payload: str = "payload") -> Column:
     """A parsed member as text: strings verbatim, numbers and booleans as JSON text."""
-    return F.try_variant_get(F.col(f"_m_{name}"), "$", "string")
+    value = F.try_variant_get(F.col(f"_m_{name}"), "$", "string")
+    return F.when(F.col(f"_k_{name}") == "number", _as_spelled(name, value, payload)).otherwise(value)
+
+
+def _as_spelled(name: str, value: Column, payload: str) -> Column:
+    """A number as the payload spells it: VARIANT shortens ``1.50`` and rounds very long ids.
+
+    Objects inside the payload may have a member of the same name, so the spelling
+    must also have the member's value.
+    """
+    pattern = rf'(?<!\\)"{name}"{_JSON_SPACE}:{_JSON_SPACE}(-?[0-9][0-9.eE+-]*+)'
+    spellings = F.regexp_extract_all(payload, F.lit(pattern), F.lit(1))
+    same = F.filter(spellings, lambda text: text.try_cast("double") == value.try_cast("double"))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), value)
 
 
 def scalar_ok(name: str) -> Column:

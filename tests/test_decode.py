@@ -117,3 +117,15 @@ def test_only_json_white_space_may_follow_an_object_or_number(spark):
                                  "payload string, single boolean")
     found = rows.select("single", is_single_object(F.col("payload"), F.try_parse_json("payload")).alias("found"))
     assert all(r.single == bool(r.found) for r in found.collect())
+
+
+def test_numbers_keep_their_spelling(spark, scratch_dir):
+    long_id = "9" * 47
+    payloads = ['{"eventId":1.50,"userId":1e3,"reference":%s}' % long_id,
+                '{"meta":{"eventId":7.0},"eventId" : -7.00,"userId":"\\"userId\\":5","reference":true}',
+                '{"eventId":1.0,"eventId":1.00,"reference":{"eventId":1}}',
+                '{"eventId":2,"eventId":3.10}']
+    d = write_topics(spark, folder(scratch_dir, "numbers"), {
+        "quote_events": [record(i, at(i), "k", p) for i, p in enumerate(payloads)]})
+    got = {r.topic_offset: (r.eventId, r.userId, r.reference) for r in quotes.quote_decode(spark, d).collect()}
+    assert got == {0: ("1.50", "1e3", long_id), 1: ("-7.00", '"userId":5', "true"), 3: ("3.10", None, None)}
