@@ -30,9 +30,11 @@ def _bucket(ts: Column, bucket_seconds: int) -> Column:
 
 def asof_lookup(events: DataFrame, versions: DataFrame, event_key: str, event_ts: str,
                 version_key: str, version_ts: str, rank: Column, payload: Column,
-                bucket_seconds: int = 3600) -> DataFrame:
+                bucket_seconds: int = 60) -> DataFrame:
     """Attach to each event the best version with ``version_ts <= event_ts``.
 
+    One task scans at most one key's rows of ``bucket_seconds``.
+
     ``rank`` orders candidate versions (the highest wins, e.g. the offset) and
     ``payload`` is the version value returned in column ``current``; a version
     written at the same time as an event counts as earlier. Events without a

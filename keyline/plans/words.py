@@ -10,7 +10,6 @@ from keyline.operators.changelog import latest_per_key
 from keyline.operators.decode import classify_word_counts
 from keyline.operators.ranking import running_count, top_k
 from keyline.operators.sketches import frequent_items
-from keyline.plans.common import hour_start
 from keyline.sources.topics import (
     TEXT_LINES, WORD_STORE_CHANGELOG, distinct_records, read_table, seq_col,
 )
@@ -133,7 +132,8 @@ def word_running_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each long word passed through with the count its word has reached at that point."""
     words = long_words(spark, data_dir)
     order = [F.col("ts"), F.col("topic_partition"), F.col("topic_offset"), F.col("token_index")]
-    tallied = running_count(words, ["word"], order, hour_start(F.col("ts")), name="running")
+    # A usual word has few enough rows in a minute for one task.
+    tallied = running_count(words, ["word"], order, F.date_trunc("minute", "ts"), name="running")
     return tallied.select("topic_partition", "topic_offset", "token_index", "word", "running")
 
 

@@ -10,17 +10,17 @@ def lines_topic(spark, scratch_dir, lines):
 
 
 def test_long_words_keep_order_and_key(spark, scratch_dir):
-    d = lines_topic(spark, scratch_dir, [("k1", "some string that we will split by words and filter")])
+    d = lines_topic(spark, scratch_dir, [("k1", "the old sailors mend a silver net")])
     got = [(r.word, r.record_key, r.token_index)
            for r in words.long_words(spark, d).orderBy("token_index").collect()]
-    assert got == [("string", "k1", 1), ("filter", "k1", 9)]
+    assert got == [("sailors", "k1", 2), ("silver", "k1", 5)]
 
 
 def test_running_counts_of_two_lines(spark, scratch_dir):
-    d = lines_topic(spark, scratch_dir, [(None, "some string that we will split by words and filter"),
-                                         (None, "Hey, let's check this string")])
+    d = lines_topic(spark, scratch_dir, [(None, "the old sailors mend a silver net"),
+                                         (None, "More sailors, more fish")])
     got = {r.word: r.word_count for r in words.long_word_counts(spark, d).collect()}
-    assert got == {"string": 2, "filter": 1}
+    assert got == {"sailors": 2, "silver": 1}
 
 
 def test_token_rules(spark, scratch_dir):
