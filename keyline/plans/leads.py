@@ -168,14 +168,15 @@ def leads_scheduled_wallclock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delayed release on processing time, replaying the topics as they are now.
 
     Every matched request arrives when the query runs, so each user's first
-    request (by ``seq``) is due 50 seconds after the query's clock and the
-    released record counts all of the user's other requests. The streaming
+    request (by ``seq``) is still held: it is due 50 seconds after the query's
+    clock, and its record counts all of the user's other requests. The streaming
     application ``leads_scheduled_wallclock`` runs the same rule live.
     """
     arrived = matched_requests(spark, data_dir).withColumn("arrived_at", F.current_timestamp())
     held = delayed_release(arrived, "userId", "arrived_at", F.col("seq"), REQUEST_FIELDS,
                            RELEASE_DELAY_SECONDS, TICK_SECONDS)
-    return released_columns(held)
+    return released_columns(held).withColumns(
+        {"forwarded": F.lit(False), "released_at": F.lit(None).cast("timestamp")})
 
 
 def leads_scheduled_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from keyline.plans import contacts, leads
 from tests.builders import at, contact, folder, quote, record, write_topics
 
 # A made-up contact: the name and number are invented for the test.
-CONTACT_1 = record(1, at(-3600), "1", contact("1", "Michal", "1"))
+CONTACT_1 = record(1, at(-3600), "1", contact("1", "Rosa", "1"))
 
 
 def run(spark, scratch_dir, name, quotes_rows, contact_rows=(CONTACT_1,), store_rows=()):
@@ -20,10 +20,10 @@ def test_one_request_per_matched_quote(spark, scratch_dir):
     d = run(spark, scratch_dir, "e3", [record(10, at(0), "xx", quote("xx", "ref1", "1", 1))])
     rows = leads.leads_enriched(spark, d).collect()
     assert [(r.record_key, r.userId, r.quotesNumber, r.reference, tuple(r.contactDetails))
-            for r in rows] == [("xx", "1", 1, "ref1", ("Michal", "1"))]
+            for r in rows] == [("xx", "1", 1, "ref1", ("Rosa", "1"))]
     payloads = [r.payload for r in leads.request_encode(spark, d).collect()]
     assert payloads == ['{"userId":"1","quotesNumber":1,"reference":"ref1",'
-                        '"contactDetails":{"name":"Michal","telephoneNumber":"1"}}']
+                        '"contactDetails":{"name":"Rosa","telephoneNumber":"1"}}']
 
 
 def test_first_request_kept_and_counter_in_state(spark, scratch_dir):
@@ -66,7 +66,7 @@ def test_deadline_on_a_whole_second_releases_at_the_next_tick(spark, scratch_dir
 
 
 def test_unmatched_quotes_do_not_claim_the_user(spark, scratch_dir):
-    contacts_rows = [record(1, at(5), "1", contact("1", "Michal", "1"))]
+    contacts_rows = [record(1, at(5), "1", contact("1", "Rosa", "1"))]
     d = run(spark, scratch_dir, "race",
             [record(10, at(0), "q0", quote("q0", "r0", "1", 1)),
              record(11, at(10), "q1", quote("q1", "r1", "1", 1)),
@@ -184,4 +184,4 @@ def test_processing_time_replay_counts_all_other_requests(spark, scratch_dir):
     rows = leads.leads_scheduled_wallclock(spark, d).collect()
     assert [(r.userId, r.reference, r.deduplicatedNumber) for r in rows] == [("1", "r1", 2)]
     r = rows[0]
-    assert r.released_at > r.scheduledAt and (r.scheduledAt - at(0)).days > 0
+    assert (r.forwarded, r.released_at) == (False, None) and (r.scheduledAt - at(0)).days > 0
