@@ -5,16 +5,21 @@ payload`` (plus ``headers`` for quote events). A record is identified by
 ``(topic_partition, topic_offset)``; the capture is at-least-once, so the same
 record may appear as several identical rows. Order-sensitive jobs use
 ``seq = struct(ts, partition, offset)``.
+
+Wherever a folder is expected, ``kafka://servers`` reads or writes live topics instead.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyline.sources.kafka import from_kafka, is_kafka, kafka_options, to_kafka
+
 TEXT_LINES = "text_lines"
 QUOTE_EVENTS = "quote_events"
 CONTACT_CHANGELOG = "contact_changelog"
@@ -49,7 +54,10 @@ TOPIC_SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(base_dir: str, name: str) -> str:
-    """Location of a captured topic under a data folder."""
+    """Location of a captured topic under a data folder, or of the live topic on Kafka servers."""
+    if is_kafka(base_dir):
+        servers, mark, options = base_dir.partition("?")
+        return f"{servers.rstrip('/')}/{name}{mark}{options}"
     return os.path.join(base_dir, f"{name}.parquet")
 
 
@@ -71,6 +79,8 @@ def read_topic(spark: SparkSession, path: str, name: str) -> DataFrame:
     columns are read, so later projections prune the Parquet scan further.
     """
     expected = TOPIC_SCHEMAS[name]
+    if is_kafka(path):
+        return from_kafka(spark.read.format("kafka").options(**kafka_options(path, "subscribe")).load(), expected)
     df = spark.read.parquet(path)
     _check_schema(df.schema, expected, path)
     return df.select(*[F.col(f.name) for f in expected.fields])
@@ -84,10 +94,15 @@ def read_topic_stream(spark: SparkSession, path: str, name: str,
     checked against the envelope when the stream is defined (a missing column
     or another type fails), and new files are read with the envelope schema.
     """
+    if is_kafka(path):
+        options = {"startingOffsets": "earliest", **kafka_options(path, "subscribe")}
+        return from_kafka(spark.readStream.format("kafka").options(**options).load(), TOPIC_SCHEMAS[name])
     try:
         existing = spark.read.parquet(path).schema
-    except Exception:  # an empty folder has no schema yet; new files are read with the envelope
-        existing = None
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        existing = None  # an empty folder has no schema yet
     if existing is not None:
         _check_schema(existing, TOPIC_SCHEMAS[name], path)
     reader = spark.readStream.schema(TOPIC_SCHEMAS[name])
@@ -113,10 +128,9 @@ def seq_col(ts: str = "ts", partition: str = "topic_partition",
                     F.col(offset).alias("offset"))
 
 
-def with_seq(df: DataFrame) -> DataFrame:
-    return df.withColumn("seq", seq_col())
-
-
 def write_topic(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Append keyed records (``record_key``, ``payload``, ...) to a topic folder."""
+    """Append keyed records (``record_key``, ``payload``, ...) to a topic."""
+    if is_kafka(path):
+        to_kafka(df).write.format("kafka").options(**kafka_options(path, "topic")).save()
+        return
     df.write.mode(mode).parquet(path)

@@ -8,6 +8,10 @@ they arrive; ``--available-now`` processes what is there and stops. Each job
 checkpoints its offsets and keyed state under ``--checkpoint``, so a restart
 continues where it stopped and emits no record twice. SIGINT or SIGTERM stops
 the queries within ``--stop-timeout`` seconds (10 by default).
+
+``--input kafka://host:9092`` reads the topics ``text_lines``, ``quote_events``, ... from
+Kafka, and ``--output kafka://host:9092`` sends requests, words and rejects there. Jobs
+that write a store changelog need a folder as output.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from keyline.plans.leads import (
 )
 from keyline.plans.words import count_changelog
 from keyline.session import build_session
+from keyline.sources.kafka import is_kafka, kafka_options, to_kafka
 from keyline.sources.topics import (
     CONTACT_CHANGELOG, QUOTE_EVENTS, REQUEST_STORE_CHANGELOG, TEXT_LINES, WORD_STORE_CHANGELOG,
     table_path,
@@ -43,9 +48,13 @@ JOB_NAMES = ("long_words", "long_word_counts", "long_word_counts_resume", "leads
 
 
 def _sink(df: DataFrame, path: str, checkpoint: str, name: str, available_now: bool,
-          interval: str | None = None) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").option("path", path)
-              .option("checkpointLocation", checkpoint).queryName(name).outputMode("append"))
+          interval: str | None = None, value: str = "payload") -> StreamingQuery:
+    """Append to a topic folder, or to a Kafka topic with ``value`` as the records' value."""
+    if is_kafka(path):
+        writer = to_kafka(df, value).writeStream.format("kafka").options(**kafka_options(path, "topic"))
+    else:
+        writer = df.writeStream.format("parquet").option("path", path)
+    writer = writer.option("checkpointLocation", checkpoint).queryName(name).outputMode("append")
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif interval:
@@ -103,7 +112,7 @@ def start_job(spark: SparkSession, job: str, input_dir: str, output_dir: str, ch
 
     if job == "long_words":
         df = jobs.long_words_stream(spark, lines)
-        return [_sink(df, out("long_words"), ck("long_words"), job, available_now)]
+        return [_sink(df, out("long_words"), ck("long_words"), job, available_now, value="word")]
 
     if job in ("long_word_counts", "long_word_counts_resume"):
         counts = jobs.word_counts_stream(spark, lines)
