@@ -3,7 +3,9 @@
 Vectors lie in inverted lists around coarse centres. What remains after taking the
 centre off is cut into subspaces and coded by the nearest codeword of each. A vector
 asks its own list and every other list whose border is near enough to have a
-neighbour behind it. Distances to the coded vectors come from lookup tables; the known
+neighbour behind it. Of two linked vectors in different lists, at least one lies within
+half their distance of the border and asks; if the other does not, the link counts for
+both. Distances to the coded vectors come from lookup tables; the known
 error of each code is allowed for, so coding loses no link. What passes is compared by
 exact cosine.
 
@@ -28,9 +30,8 @@ from keyline.session import checkpoint_dir
 COSINE = 0.95
 #: Vectors that the centres and codewords are fitted on, vectors per list, most lists, subspaces, codewords of each.
 FITTED, PER_LIST, LISTS, SUBSPACES, CODEWORDS = 10_000, 1000, 1024, 8, 256
-#: How far behind a list's border a link is looked for, as a share of the largest distance of linked vectors.
-#: 1 finds every link. Differences of linked vectors point straight at a border so rarely that in 64 dimensions
-#: half the distance is four standard deviations.
+#: How near to a list's border a vector asks behind it, as a share of the largest distance of linked vectors.
+#: From 0.5 on every link is found.
 REACH = 0.5
 BLOCK = 2000
 
@@ -54,9 +55,10 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = COSINE, reach: floa
     radius = float(np.sqrt(2 - 2 * cosine))
     placed = rows.mapInArrow(partial(_place, model=model, margin=radius * reach),
                              "vec_id long, vector array<double>, cells array<int>, codes binary, error double")
-    homes = placed.select(F.col("cells")[0].alias("cell"), "vec_id", "vector", "codes", "error")
-    asks = placed.select(F.explode("cells").alias("cell"), "vec_id", "vector", F.lit(None).cast("binary").alias("codes"),
-                         F.lit(None).cast("double").alias("error"))
+    homes = placed.select(F.col("cells")[0].alias("cell"), "vec_id", "vector", "cells", "codes", "error")
+    # Of the lists that it asks, a question only carries the vector's own.
+    asks = placed.select(F.explode("cells").alias("cell"), "vec_id", "vector", F.slice("cells", 1, 1).alias("cells"),
+                         F.lit(None).cast("binary").alias("codes"), F.lit(None).cast("double").alias("error"))
     found = search_blocks(asks, homes, BLOCK, partial(_links, model=model, cosine=cosine, radius=radius),
                           "vec_id long, n long, other long").checkpoint()
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
@@ -91,7 +93,8 @@ def _place(batches: Iterator[pa.RecordBatch], model: Model, margin: float) -> It
         home = far.argmin(1)
         # Distance to the border between the own list and each other one.
         border = (far - far[np.arange(len(x)), home][:, None]) / np.maximum(2 * apart[home], 1e-12)
-        cells = [[h, *np.flatnonzero((b <= margin) & (np.arange(len(b)) != h))] for h, b in zip(home, border)]
+        near = border <= margin * (1 + 1e-5) + 1e-5
+        cells = [[h, *np.flatnonzero(b & (np.arange(len(b)) != h))] for h, b in zip(home, near)]
         rest = x - model.centers[home]
         codes = np.stack([squares(rest[:, part], words).argmin(1) for part, words in zip(model.parts, model.words)], 1)
         coded = np.concatenate([words[codes[:, k]] for k, words in enumerate(model.words)], 1)
@@ -128,7 +131,13 @@ def _links(cell: int, asks: pa.Table, homes: pa.Table, model: Model, cosine: flo
         np.minimum.at(low_h, b, low_q[a])
         if (before == low_h).all():
             break
+    # A vector that does not ask the other one's list cannot count the link itself.
+    home = asks["cells"].combine_chunks().flatten().to_numpy()
+    cells = homes["cells"].combine_chunks()
+    places = np.repeat(np.arange(len(h)), cells.value_lengths().to_numpy())
+    lists = len(model.centers)
+    silent = ~np.isin(b * lists + home[a], places * lists + cells.flatten().to_numpy())
     asked, had = np.unique(a), np.unique(b)
     return pa.table({"vec_id": np.r_[q_id[asked], h_id[had]],
-                     "n": np.r_[np.bincount(a)[asked], np.zeros(len(had), np.int64)],
+                     "n": np.r_[np.bincount(a)[asked], np.bincount(b[silent], minlength=len(h))[had]],
                      "other": np.r_[h_id[low_q[asked]], h_id[low_h[had]]]})

@@ -29,6 +29,15 @@ def test_links_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(600, 605))
 
 
+def test_links_across_list_borders_count_for_both_ends(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(4000, 3)).astype(np.float32)
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(1) - 1
+    found = {r.vec_id: r.n_links for r in near_vectors.near_duplicate_vectors(table(spark, x)).collect()}
+    assert [found[i] for i in range(4000)] == links.tolist()
+
+
 def test_neighbours_reach_the_recall(spark):
     x = np.random.default_rng(2).normal(size=(1500, 8)).astype(np.float32)
     x[7] = x[8]
