@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-#: Known text of each language: about this many documents of up to LONGEST characters, and their
-#: distinct words up to LEARNED characters in all.
+#: Known text of each language: a passage of up to LONGEST characters from each of about this many
+#: documents, and the distinct words of these up to LEARNED characters in all.
 SAMPLE_DOCUMENTS, LONGEST, LEARNED = 300, 20_000, 60_000
-#: Words whose phrases a task remembers, and the longest word worth it.
+#: Words whose phrases a task remembers, and the longest word worth it. Longer ones, such as sentences
+#: written without spaces, are learned in pieces of this length.
 REMEMBERED, LONGEST_WORD = 1_000_000, 64
 
 
@@ -42,24 +44,34 @@ def predict_languages(docs: DataFrame, learn: Column) -> DataFrame:
 
 def known_text(docs: DataFrame) -> tuple[tuple[str, str], ...]:
     """Languages and a bounded sample of their distinct words, chosen by a hash of the document."""
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= LONGEST))
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = usable.groupBy("lang").agg(F.count("*").alias("n"))
     share = F.xxhash64("doc_id", F.lit("language")) / F.lit(2.0**64) + 0.5
-    sample = (usable.select("lang", "text", share.alias("share")).join(F.broadcast(counts), "lang")
-              .where(F.col("share") * F.col("n") < SAMPLE_DOCUMENTS).orderBy("lang", "share", "text"))
+    # A long document gives a passage from anywhere in it, since beginnings are often alike.
+    place = F.pmod(F.xxhash64("doc_id", F.lit("passage")), F.greatest(F.length("text") - LONGEST, F.lit(0)) + 1)
+    passage = F.substring("text", place.cast("int") + 1, F.lit(LONGEST))
+    sample = (usable.select("doc_id", "lang", "text", share.alias("share")).join(F.broadcast(counts), "lang")
+              .where(F.col("share") * F.col("n") < SAMPLE_DOCUMENTS)
+              .select("lang", "share", passage.alias("text")).orderBy("lang", "share", "text"))
     texts, seen = Counter(), defaultdict(Counter)
     for row in sample.select("lang", "text").toLocalIterator():
         texts[row.lang] += 1
-        seen[row.lang].update({w for w in row.text.lower().split() if len(w) <= LONGEST_WORD})
+        seen[row.lang].update({w[k:k + LONGEST_WORD] for w in row.text.lower().split()
+                               for k in range(0, len(w), LONGEST_WORD)})
     usual: dict[str, float] = {}
     for lang, found in seen.items():
         for word, n in found.items():
             usual[word] = max(usual.get(word, 0), n / texts[lang])
     # Texts with a wrong label bring words that are much more usual in another language.
-    return tuple((lang, _joined(w for w, n in found.most_common() if 2 * n / texts[lang] >= usual[w]))
+    return tuple((lang, _joined(w for w, n in _ranked(found) if 2 * n / texts[lang] >= usual[w]))
                  for lang, found in sorted(seen.items()))
 
 
+def _ranked(found: Counter) -> list[tuple[str, int]]:
+    """The most usual words first; equally usual ones mixed, so that no document fills the learned text alone."""
+    return sorted(found.items(), key=lambda item: (-item[1], crc32(item[0].encode("utf-8", "replace")), item[0]))
+
+
 def _joined(words: Iterator[str]) -> str:
     """Words from the most usual one on, up to the learned length."""
     out = " "
