@@ -115,8 +115,8 @@ def takes(docs: DataFrame, text: str = "text", weights: tuple[int, ...] = WEIGHT
     ``docs`` has ``doc_id``, ``source`` and the text column; any of them may be
     null. Returns a row per row of ``docs``: ``doc_id, key`` (hash of id and text),
     ``size`` in words, its source's ``source_size`` and ``target``, ``taken`` words
-    with repeats counted, and ``position``, the first slot of the stream that takes
-    from it. No document gives more than ``repeats`` times its size, and a source's
+    with repeats counted, ``position``, the first slot of the stream that takes from
+    it, and ``copies``, the first slot and the words of each time it is taken. No document gives more than ``repeats`` times its size, and a source's
     taken words add up to its rounded target. Reruns give the same mix.
     """
     checkpoint_dir(docs.sparkSession)
@@ -138,15 +138,18 @@ def takes(docs: DataFrame, text: str = "text", weights: tuple[int, ...] = WEIGHT
     low = F.greatest(F.floor(F.col("begin") * blocks / F.col("source_size")) - 1, F.lit(0))
     high = F.least(F.floor(F.col("end") * blocks / F.col("source_size")) + 1, blocks - 1)
     pieces = placed.where("size > 0").withColumn("block", F.explode(F.sequence(low, high)))
-    slots = schedule(sources, block_words).select("number", "block", "position", "start", "stop")
+    slots = schedule(sources, block_words).select("number", "block", "rank", "position", "start", "stop")
     overlap = F.least("end", "stop") - F.greatest("begin", "start")
-    taken = (pieces.join(slots, ["number", "block"]).where(overlap > 0)
-             .groupBy("number", "begin").agg(F.sum(overlap).alias("taken"), F.min("position").alias("position")))
+    copies = (pieces.join(slots, ["number", "block"]).where(overlap > 0)
+              .groupBy("number", "begin", F.floor(F.col("rank") / blocks).alias("pass"))
+              .agg(F.sum(overlap).cast("long").alias("taken"), F.min("position").alias("position")))
+    taken = copies.groupBy("number", "begin").agg(F.sum("taken").alias("taken"), F.min("position").alias("position"),
+                                                  F.collect_list(F.struct("position", "taken")).alias("copies"))
     # Words of a source are numbered once, so a document with words is known by its first one.
     where = F.when(F.col("size") > 0, F.col("begin"))
     return (placed.withColumn("begin", where).join(taken, ["number", "begin"], "left")
             .select("doc_id", "key", "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "position"))
+                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "position", "copies"))
 
 
 def _offsets(sums: DataFrame, column: str) -> DataFrame:
@@ -156,21 +159,19 @@ def _offsets(sums: DataFrame, column: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame:
-    """The documents of the mix, each as often as the mix takes it.
+    """The documents of the mix, each as often as the mix takes it, in the order of the stream.
 
-    Returns the columns of ``docs``. A document that is taken 2.4 times its size
+    Returns the columns of ``docs``. A copy stands where the first slot that takes it does. A document that is taken 2.4 times its size
     appears twice whole and once with the first 0.4 of its words, joined by single
     spaces; only the last document of each source is cut so. Documents without
     words are not taken.
     """
-    found = (takes(docs, text, **options).where("taken > 0").groupBy("key")
-             .agg(F.sum("taken").alias("_taken"), F.max("size").alias("_size")))
+    found = (takes(docs, text, **options).select(F.col("key").alias("_key"), F.col("size").alias("_size"), F.inline("copies"))
+             .withColumnsRenamed({"position": "_position", "taken": "_taken"}))
     first = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
     row = F.struct(*docs.columns).alias("_row")
     rows = (docs.select(F.xxhash64("doc_id", text).alias("_key"), row).withColumn("_copy", first).where("_copy = 1")
-            .join(found.withColumnRenamed("key", "_key"), "_key"))
-    words = F.floor(F.least(F.lit(1.0), F.col("_left") / F.col("_size")) * F.col("_size")).cast("int")
-    each = rows.withColumn("_left", F.explode(F.sequence("_taken", F.lit(1), -F.col("_size"))))
-    part = F.when(F.col("_left") >= F.col("_size"), F.col("_row")[text]).otherwise(
-        F.array_join(F.slice(F.regexp_extract_all(F.col("_row")[text], F.lit(WORD_PATTERN), F.lit(0)), 1, words), " "))
-    return each.select(*[part.alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns])
+            .join(found, "_key").orderBy("_position", "_key"))
+    part = F.when(F.col("_taken") >= F.col("_size"), F.col("_row")[text]).otherwise(F.array_join(F.slice(
+        F.regexp_extract_all(F.col("_row")[text], F.lit(WORD_PATTERN), F.lit(0)), 1, F.col("_taken").cast("int")), " "))
+    return rows.select(*[part.alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns])

@@ -31,9 +31,9 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words a mix of all sources, weighted 5, 2, 1 in turn, takes from each document."""
+    """How many words a mix of all sources, weighted 5, 2, 1 in turn, takes from each document, and where first."""
     return (mixture.takes(_table(spark, sf_dir, "documents"))
-            .select("doc_id", "size", "source_size", "target", "taken"))
+            .select("doc_id", "size", "source_size", "target", "taken", "position"))
 
 
 def _remainder(divisor: int) -> F.Column:
