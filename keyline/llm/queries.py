@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyline.llm import (conversations, language, mixture, near_vectors, neighbours, pieces, quality,
-                         repeated_spans, toxicity, weighted_minhash)
+                         repeated_lines, repeated_spans, toxicity, weighted_minhash)
 from keyline.llm.words import SPACE_PATTERN, SPACES
 
 
@@ -89,3 +89,11 @@ def rendered_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Complete conversations as training text, without their logged snapshots."""
     turns = _table(spark, sf_dir, "conversations")
     return conversations.render(turns, conversations.complete_conversations(turns))
+
+
+def shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines dropped from each document because at least three documents have them and it isn't the last."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", (F.size(F.split("text", "\n"))).alias("n_lines"))
+    return repeated_lines.drop_lines(docs, repeated_lines.keep_maps(docs)).select(
+        "doc_id", F.when(F.col("n_lines") > 0, F.col("n_lines")).otherwise(1).cast("long").alias("n_lines"), "n_dropped",
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
