@@ -16,14 +16,19 @@ BEGIN, END = "<|im_start|>", "<|im_end|>"
 _LANES = ("h0", "h1", "h2", "h3")
 
 
+def _said() -> tuple[Column, Column]:
+    """Two hashes of a turn's role and text. Hashes skip nulls, so what is null is hashed too."""
+    return (F.xxhash64(F.isnull("role"), "role", F.isnull("text"), "text").alias("said"),
+            F.hash("text", F.isnull("text"), "role", F.isnull("role")).alias("also"))
+
+
 def prefixes(turns: DataFrame) -> DataFrame:
     """``conv_id, length, h0 .. h3, whole`` for every prefix of every conversation.
 
     Each turn's hash covers its place, role and text; their running sums are the
     hash of the prefix. Two 64-bit hashes are summed in halves, so no sum overflows.
     """
-    rows = turns.select("conv_id", "turn", F.xxhash64("role", "text").alias("said"),
-                        F.hash("text", "role").alias("also")).distinct()
+    rows = turns.select("conv_id", "turn", *_said()).distinct()
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "said", "also")
     placed = rows.withColumn("length", F.row_number().over(order)).withColumn("whole", F.lead("said").over(order).isNull())
     one, two = F.xxhash64("length", "said", "also"), F.xxhash64("also", "said", "length")
@@ -36,9 +41,9 @@ def prefixes(turns: DataFrame) -> DataFrame:
 def complete_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id, n_turns, n_logs`` of the conversations that are not a prefix of another one.
 
-    ``n_logs`` counts the equal conversations that the row stands for. Repeated rows
-    count once, different rows of one turn follow each other, and rows without
-    ``conv_id`` are left out.
+    ``n_logs`` counts the equal conversations that the row stands for. A null role or text
+    differs from an empty one. Repeated rows count once, different rows of one turn follow
+    each other, and rows without ``conv_id`` are left out.
     """
     found = prefixes(turns.where("conv_id is not null"))
     longer = found.where(~F.col("whole")).select("length", *_LANES).distinct()
@@ -57,7 +62,7 @@ def render(turns: DataFrame, complete: DataFrame) -> DataFrame:
         return F.replace(F.coalesce(column, F.lit(default)), F.lit("<|"), F.lit("< |"))
 
     said = F.concat(F.lit(BEGIN), safe("role", "unknown"), F.lit("\n"), safe("text", ""), F.lit(END + "\n"))
-    order = F.struct("turn", F.xxhash64("role", "text").alias("said"), F.hash("text", "role").alias("also"), said.alias("line"))
+    order = F.struct("turn", *_said(), said.alias("line"))
     lines = (turns.join(complete.select("conv_id"), "conv_id", "left_semi").groupBy("conv_id")
              .agg(F.array_sort(F.collect_set(order)).alias("lines")))
     return (complete.join(lines, "conv_id")
