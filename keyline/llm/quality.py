@@ -21,18 +21,20 @@ from keyline.session import checkpoint_dir
 
 #: Rules: measure, bad from this value on, good below that value. Texts in between get no vote.
 RULES = (
-    ("symbols", 0.15, 0.05),       # symbols that prose rarely has, per word
+    ("symbols", 0.03, 0.01),       # symbols that prose rarely has, of all characters
     ("capitals", 0.5, 0.2),        # upper-case letters of all ASCII letters
     ("repeats", 0.2, 0.05),        # words that equal the one before
     ("separators", 0.2, 0.02),     # words without a letter or digit
     ("sameness", 0.9, 0.7),        # 1 - distinct words / words, on texts of 50 words or more
-    ("marks", 0.5, 0.35),          # exclamation marks and other marks per word
+    ("marks", 0.1, 0.07),          # exclamation marks and other marks, of all characters
 )
+#: Characters per word from which on white space does not part words, as in Chinese; rules on words are silent then.
+UNPARTED = 20
 BAD, SILENT, GOOD = 0, 1, 2
 #: What is known of every rule beforehand: how often it votes bad on good texts at most, and on bad ones at least.
 #: Without this, texts that only one rule objects to could pass for a second kind of good texts.
 FALSE_ALARMS, HITS = 0.002, 0.2
-FEATURES = 1 << 10
+FEATURES = 1 << 12
 #: Texts on which the scorer is trained.
 TRAINING_TEXTS = 4_000
 KEEP = 0.5
@@ -41,7 +43,9 @@ KEEP = 0.5
 _SHAPE = np.arange(256, dtype=np.uint64)
 _SHAPE[97:123], _SHAPE[65:91], _SHAPE[48:58], _SHAPE[128:] = 97, 65, 48, 200
 _SHAPE[[9, 10, 11, 12, 13, 32]] = 32
-_SYMBOL, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_SYMBOL, _MARK, _SPACE_OR_REST = np.zeros(256, bool), np.zeros(256, bool), np.zeros(256, bool)
+#: White space, and all bytes of a character but the first.
+_SPACE_OR_REST[[9, 10, 11, 12, 13, 32, *range(128, 192)]] = True
 _SYMBOL[list(b"#$%&*+<=>@\\^_`{|}~")] = True
 _MARK[list(b"!?;:#$%&*+<=>@\\^_`{|}~/()[]")] = True
 
@@ -83,15 +87,17 @@ def measures(words: Words) -> np.ndarray:
     upper, lower = (text >= 65) & (text <= 90), (text >= 97) & (text <= 122)
     letters = count(upper | lower)
     again = np.flatnonzero((hashes[1:] == hashes[:-1]) & (words.doc[1:] == words.doc[:-1]))
+    characters = count(~_SPACE_OR_REST[text])
     speaks = np.r_[0, np.cumsum(upper | lower | (text >= 128) | ((text >= 48) & (text <= 57)))]
     mute = speaks[words.ends] == speaks[words.starts]
     order = np.lexsort((hashes, words.doc))
     new = order[np.r_[True, (np.diff(hashes[order]) != 0) | (np.diff(words.doc[order]) != 0)]] if len(order) else order
     with np.errstate(divide="ignore", invalid="ignore"):
+        parted = np.where(characters < UNPARTED * n, n, np.nan)
         return np.stack([
-            count(_SYMBOL[text]) / n, np.where(letters >= 20, count(upper) / letters, np.nan),
-            np.bincount(words.doc[again], minlength=docs) / n, np.bincount(words.doc[mute], minlength=docs) / n,
-            np.where(n >= 50, 1 - np.bincount(words.doc[new], minlength=docs) / n, np.nan), count(_MARK[text]) / n], 1)
+            count(_SYMBOL[text]) / characters, np.where(letters >= 20, count(upper) / letters, np.nan),
+            np.bincount(words.doc[again], minlength=docs) / parted, np.bincount(words.doc[mute], minlength=docs) / parted,
+            np.where(n >= 50, 1 - np.bincount(words.doc[new], minlength=docs) / parted, np.nan), count(_MARK[text]) / characters], 1)
 
 
 def _patterns(words: Words) -> np.ndarray:
