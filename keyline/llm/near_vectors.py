@@ -7,7 +7,7 @@ neighbour behind it. Of two linked vectors in different lists, at least one lies
 half their distance of the border and asks; if the other does not, the link counts for
 both. Distances to the coded vectors come from lookup tables; the known
 error of each code is allowed for, so coding loses no link. What passes is compared by
-exact cosine.
+exact cosine. Equal vectors are compared as one that counts as many.
 
 A block of comparisons puts out the number of links of each vector and a spanning
 forest of the links, not the links themselves.
@@ -16,14 +16,14 @@ forest of the links, not the links themselves.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyline.llm.vectors import k_means, matrix, sample, search_blocks, squares, unit, usable
+from keyline.llm.vectors import by_length, k_means, matrix, sample, search_blocks, squares, unit, usable
 from keyline.operators.components import component_parents
 from keyline.session import checkpoint_dir
 
@@ -42,31 +42,44 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = COSINE, reach: floa
     ``n_links`` counts the other vectors with at least this cosine, ``component_id`` is
     the smallest id that links lead to and ``kept`` tells whether it is the vector's own.
     Vectors that are null, zero or hold null or non-finite components link with nothing.
-    Of rows with the same id one takes part.
+    Of rows with the same id one takes part. Vectors of different lengths do not link.
     """
     checkpoint_dir(table.sparkSession)
     ids = table.select("vec_id").distinct()
-    rows = usable(table).dropDuplicates(["vec_id"]).checkpoint()
-    fitted, n = sample(rows, FITTED)
-    if n == 0:
+    rows = (usable(table).dropDuplicates(["vec_id"])
+            .select("vec_id", "vector", F.xxhash64("vector").alias("a"), F.xxhash64(F.lit(1), "vector").alias("b")).checkpoint())
+    unlike = rows.groupBy("a", "b").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight"),
+                                        F.first("vector").alias("vector")).checkpoint()
+    found = [_compare(part, cosine, reach) for part in by_length(unlike)]
+    if not found:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                           F.lit(True).alias("kept"))
+    links = reduce(DataFrame.unionByName, found).checkpoint()
+    counts = links.groupBy("vec_id").agg(F.sum("n").alias("n"))
+    parents = component_parents(links.where("other is not null").select(F.col("vec_id").alias("src"), F.col("other").alias("dst")))
+    groups = (unlike.select("a", "b", "vec_id", "weight").join(counts, "vec_id", "left")
+              .join(parents.withColumnRenamed("src", "vec_id"), "vec_id", "left")
+              .select("a", "b", (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n"), F.coalesce("dst", "vec_id").alias("low")))
+    linked = rows.select("vec_id", "a", "b").join(groups, ["a", "b"]).drop("a", "b")
+    return (ids.join(linked, "vec_id", "left")
+            .select("vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), F.coalesce("low", "vec_id").alias("component_id"))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
+
+
+def _compare(rows: DataFrame, cosine: float, reach: float) -> DataFrame:
+    """``vec_id, n, other``: links counted, and links that connect all linked vectors, of vectors of one length."""
+    fitted, n = sample(rows, FITTED)
     model = fit(unit(fitted), int(np.clip(n // PER_LIST, 1, LISTS)))
     radius = float(np.sqrt(2 - 2 * cosine))
-    placed = rows.mapInArrow(partial(_place, model=model, margin=radius * reach),
-                             "vec_id long, vector array<double>, cells array<int>, codes binary, error double")
-    homes = placed.select(F.col("cells")[0].alias("cell"), "vec_id", "vector", "cells", "codes", "error")
+    placed = rows.select("vec_id", "vector", "weight").mapInArrow(
+        partial(_place, model=model, margin=radius * reach),
+        "vec_id long, vector array<double>, weight long, cells array<int>, codes binary, error double")
+    homes = placed.select(F.col("cells")[0].alias("cell"), "vec_id", "vector", "weight", "cells", "codes", "error")
     # Of the lists that it asks, a question only carries the vector's own.
-    asks = placed.select(F.explode("cells").alias("cell"), "vec_id", "vector", F.slice("cells", 1, 1).alias("cells"),
+    asks = placed.select(F.explode("cells").alias("cell"), "vec_id", "vector", "weight", F.slice("cells", 1, 1).alias("cells"),
                          F.lit(None).cast("binary").alias("codes"), F.lit(None).cast("double").alias("error"))
-    found = search_blocks(asks, homes, BLOCK, partial(_links, model=model, cosine=cosine, radius=radius),
-                          "vec_id long, n long, other long").checkpoint()
-    counts = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-    parents = component_parents(found.where("other is not null").select(F.col("vec_id").alias("src"), F.col("other").alias("dst")))
-    return (ids.join(counts, "vec_id", "left").join(parents.withColumnRenamed("src", "vec_id"), "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("dst", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
+    return search_blocks(asks, homes, BLOCK, partial(_links, model=model, cosine=cosine, radius=radius),
+                         "vec_id long, n long, other long")
 
 
 class Model:
@@ -99,7 +112,7 @@ def _place(batches: Iterator[pa.RecordBatch], model: Model, margin: float) -> It
         codes = np.stack([squares(rest[:, part], words).argmin(1) for part, words in zip(model.parts, model.words)], 1)
         coded = np.concatenate([words[codes[:, k]] for k, words in enumerate(model.words)], 1)
         yield pa.record_batch({
-            "vec_id": batch["vec_id"], "vector": batch["vector"],
+            "vec_id": batch["vec_id"], "vector": batch["vector"], "weight": batch["weight"],
             "cells": pa.array(cells, pa.list_(pa.int32())),
             "codes": pa.array([c.tobytes() for c in codes.astype(np.uint8)], pa.binary()),
             "error": np.linalg.norm(rest - coded, axis=1)})
@@ -138,6 +151,7 @@ def _links(cell: int, asks: pa.Table, homes: pa.Table, model: Model, cosine: flo
     lists = len(model.centers)
     silent = ~np.isin(b * lists + home[a], places * lists + cells.flatten().to_numpy())
     asked, had = np.unique(a), np.unique(b)
+    q_weight, h_weight = asks["weight"].to_numpy(), homes["weight"].to_numpy()
     return pa.table({"vec_id": np.r_[q_id[asked], h_id[had]],
-                     "n": np.r_[np.bincount(a)[asked], np.bincount(b[silent], minlength=len(h))[had]],
+                     "n": np.r_[np.bincount(a, h_weight[b])[asked], np.bincount(b[silent], q_weight[a[silent]], len(h))[had]].astype(np.int64),
                      "other": np.r_[h_id[low_q[asked]], h_id[low_h[had]]]})

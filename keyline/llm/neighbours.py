@@ -10,14 +10,14 @@ there is ranked by exact distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyline.llm.vectors import matrix, sample, search_blocks, squares, usable
+from keyline.llm.vectors import by_length, matrix, sample, search_blocks, squares, usable
 from keyline.session import checkpoint_dir
 
 NEAREST = 10
@@ -31,23 +31,28 @@ def nearest_vectors(table: DataFrame, queries: Column, nearest: int = NEAREST, r
 
     ``score`` is the Euclidean distance; ties go to the smaller id. Vectors that are null,
     zero or hold null or non-finite components are neither queries nor found. Of rows with
-    the same id one takes part.
+    the same id one takes part. Vectors are searched among those of their own length.
     """
     checkpoint_dir(table.sparkSession)
-    rows = usable(table).dropDuplicates(["vec_id"]).checkpoint()
-    fitted, n = sample(rows, FITTED)
-    if n == 0:
+    rows = usable(table).dropDuplicates(["vec_id"]).withColumn("asks", queries).checkpoint()
+    found = [_search(part, nearest, recall) for part in by_length(rows)]
+    if not found:
         return rows.selectExpr("vec_id as query_id", "1 as rank", "vec_id", "0D as score")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return (reduce(DataFrame.unionByName, found).withColumn("rank", rank).where(F.col("rank") <= nearest)
+            .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
+
+
+def _search(rows: DataFrame, nearest: int, recall: float) -> DataFrame:
+    """What the queries among vectors of one length find in the parts that they ask."""
+    fitted, _ = sample(rows, FITTED)
     router = Router(fitted, nearest)
     asked = router.parts_for(recall)
-    placed = rows.withColumn("asks", queries).mapInArrow(
+    placed = rows.mapInArrow(
         partial(_route, router=router, asked=asked), "vec_id long, vector array<double>, cells array<int>, asks boolean")
     stored = placed.select(F.col("cells")[0].alias("cell"), "vec_id", "vector")
     asking = placed.where("asks").select(F.explode("cells").alias("cell"), "vec_id", "vector")
-    found = search_blocks(asking, stored, BLOCK, partial(_nearest, nearest=nearest), "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return (found.withColumn("rank", rank).where(F.col("rank") <= nearest)
-            .select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score"))
+    return search_blocks(asking, stored, BLOCK, partial(_nearest, nearest=nearest), "query_id long, vec_id long, score double")
 
 
 def halve(graph: np.ndarray, rows: np.ndarray, rounds: int = 60) -> np.ndarray:

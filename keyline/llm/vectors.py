@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 def usable(table: DataFrame, vector: str = "embedding") -> DataFrame:
     """``vec_id, vector`` of the vectors that can be compared.
 
-    Left out are null ids and vectors that are null, zero or of another length than
-    most, or hold null or non-finite components.
+    Left out are null ids and vectors that are null or zero, or hold null or non-finite
+    components.
     """
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = (table.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
+    return (table.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
             .select("vec_id", F.col(vector).cast("array<double>").alias("vector")))
-    lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("vector") == (lengths.n if lengths else 0))
+
+
+def by_length(rows: DataFrame) -> list[DataFrame]:
+    """``rows`` split by the length of their vectors, since only vectors of one length can be compared."""
+    lengths = rows.select(F.size("vector").alias("n")).distinct().orderBy("n").collect()
+    return [rows.where(F.size("vector") == r.n) for r in lengths]
 
 
 def sample(rows: DataFrame, size: int) -> tuple[np.ndarray, int]:

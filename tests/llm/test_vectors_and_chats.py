@@ -60,3 +60,32 @@ def test_snapshots_collapse_into_the_longest_conversation(spark):
     out = {r.conv_id: r for r in conversations.render(turns, conversations.complete_conversations(turns)).collect()}
     assert {(c, r.n_turns, r.n_logs) for c, r in out.items()} == {(2, 4, 2), (5, 1, 1), (6, 1, 1)}
     assert out[2].rendered.count(conversations.END) == 4 and "unknown" in out[6].rendered
+
+
+def test_vectors_of_every_length_link_and_have_neighbours(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(50)] + [(50, [1.0, 2.0, 3.0]), (51, [1.0, 2.0, 3.0]), (52, [3.0, 2.0, 1.0]),
+                                                                    (53, [2.0, 4.0, 6.0]), (54, [1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors.near_duplicate_vectors(vectors).collect()}
+    assert [found[i] for i in range(50, 55)] == [(2, 50, True), (2, 50, False), (0, 52, True), (2, 50, False), (0, 54, True)]
+    near = neighbours.nearest_vectors(vectors, F.col("vec_id") >= 50).collect()
+    assert [r.vec_id for r in sorted(near, key=lambda r: r.rank) if r.query_id == 51] == [50, 52, 53]
+    assert {r.query_id for r in near} == {50, 51, 52, 53}
+
+
+def test_no_vectors_and_no_conversations(spark):
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert near_vectors.near_duplicate_vectors(vectors).collect() == []
+    assert neighbours.nearest_vectors(vectors, F.lit(True)).collect() == []
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert conversations.render(turns, conversations.complete_conversations(turns)).collect() == []
+
+
+def test_null_roles_and_texts_stay_apart(spark):
+    rows = [(1, 0, None, "user"), (2, 0, "user", None), (2, 1, "user", "more"),
+            (3, 0, "user", "first"), (3, 1, None, "user"), (3, 1, "user", None)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    out = {r.conv_id: r for r in conversations.render(turns, conversations.complete_conversations(turns)).collect()}
+    assert {c: r.n_turns for c, r in out.items()} == {1: 1, 2: 2, 3: 3}
+    assert out[3].rendered.count(conversations.END) == 3
