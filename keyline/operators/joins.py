@@ -28,6 +28,23 @@ def _bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
 
 
+def next_lookup(events: DataFrame, versions: DataFrame, event_key: str, event_ts: str,
+                version_key: str, version_ts: str, payload: Column) -> DataFrame:
+    """Attach to each event, as ``following``, the first version at or after its time.
+
+    It is :func:`asof_lookup` with time running backwards. Events without such a
+    version get null; events with a null key are dropped.
+    """
+    def backwards(ts: str) -> Column:
+        return F.timestamp_micros(-F.unix_micros(ts))
+
+    found = asof_lookup(events.withColumn("_backwards", backwards(event_ts)),
+                        versions.withColumn("_backwards", backwards(version_ts)),
+                        event_key, "_backwards", version_key, "_backwards",
+                        rank=F.col("_backwards"), payload=payload)
+    return found.withColumnRenamed("current", "following").drop("_backwards")
+
+
 def asof_lookup(events: DataFrame, versions: DataFrame, event_key: str, event_ts: str,
                 version_key: str, version_ts: str, rank: Column, payload: Column,
                 bucket_seconds: int = 60) -> DataFrame:

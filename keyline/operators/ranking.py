@@ -51,6 +51,13 @@ def running_max_before(df: DataFrame, key_cols: list[str], order_col: str, value
             .drop("_block", "_inner", "_carry"))
 
 
+def running_max(df: DataFrame, key_cols: list[str], order_col: str, value_col: str, block: Column,
+                name: str) -> DataFrame:
+    """Greatest ``value_col`` over the key's rows up to each row in ``order_col``."""
+    before = running_max_before(df, key_cols, order_col, value_col, block, "_before")
+    return before.withColumn(name, F.greatest(value_col, "_before")).drop("_before")
+
+
 def top_k(df: DataFrame, order_cols: list[Column], k: int, rank_name: str = "rank_no") -> DataFrame:
     """The first ``k`` rows by ``order_cols`` with a gap-free rank 1..k.
 

@@ -196,13 +196,13 @@ def pending_requests(spark: SparkSession, data_dir: str, as_of: str = AUDIT_MOME
             .select("userId", "scheduledAt", (F.col("upto_as_of") - 1).cast("int").alias("waiting")))
 
 
-def publish_released(released: DataFrame) -> DataFrame:
-    """Released requests as contact-request topic records keyed by userId."""
+def publish_released(released: DataFrame, *more: str) -> DataFrame:
+    """Released requests as contact-request topic records keyed by userId, with the columns ``more``."""
     members = [F.col("userId"), F.col("quotesNumber"), F.col("reference"), F.col("contactDetails"),
                F.col("deduplicatedNumber"), F.unix_millis("scheduledAt").alias("scheduledAt"),
                F.col("forwarded")]
     return encode_requests(released, members).select(
-        F.col("userId").alias("record_key"), "payload", F.col("released_at").alias("ts"))
+        F.col("userId").alias("record_key"), "payload", F.col("released_at").alias("ts"), *more)
 
 
 def leads_scheduled_publish(spark: SparkSession, data_dir: str) -> DataFrame:

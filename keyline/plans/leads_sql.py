@@ -14,7 +14,7 @@ firsts AS (
 """
 
 
-def _scheduled(delay_seconds: int) -> str:
+def scheduled(delay_seconds: int) -> str:
     return MATCHED + f""",
 held AS (
   SELECT *, ts + INTERVAL {delay_seconds} SECOND AS scheduledAt,
@@ -28,7 +28,7 @@ released AS (
 
 
 def _released_rows(delay_seconds: int) -> str:
-    return _scheduled(delay_seconds) + """
+    return scheduled(delay_seconds) + """
 SELECT userId AS record_key, userId, quotesNumber, reference,
        {'name': name, 'telephoneNumber': telephoneNumber} AS contactDetails,
        CAST(before_release - 1 AS INTEGER) AS deduplicatedNumber, scheduledAt,
@@ -62,7 +62,7 @@ LEADS_SCHEDULED = _released_rows(50)
 
 LEADS_DELAYED_ONE_DAY = _released_rows(86400)
 
-LEADS_SCHEDULED_STATE = _scheduled(50) + """
+LEADS_SCHEDULED_STATE = scheduled(50) + """
 SELECT userId, quotesNumber, reference,
        {'name': name, 'telephoneNumber': telephoneNumber} AS contactDetails,
        CAST(n - 1 AS INTEGER) AS deduplicatedNumber,
@@ -70,7 +70,7 @@ SELECT userId, quotesNumber, reference,
        scheduledAt, true AS forwarded, released_at
 FROM released"""
 
-PENDING_REQUESTS = _scheduled(50) + """
+PENDING_REQUESTS = scheduled(50) + """
 SELECT userId, scheduledAt,
        CAST((SELECT count(*) FROM matched m WHERE m.userId = h.userId
              AND m.ts <= TIMESTAMPTZ '2026-03-09 00:00:00+00') - 1 AS INTEGER) AS waiting
@@ -123,7 +123,7 @@ SELECT (SELECT count(*) FROM quote_classified) AS records,
        (SELECT count(*) FROM firsts) AS users,
        (SELECT sum(n - 1) FROM firsts) AS suppressed"""
 
-HOURLY_LEAD_VOLUME = _scheduled(50) + """,
+HOURLY_LEAD_VOLUME = scheduled(50) + """,
 hours AS (
   SELECT to_timestamp(epoch_us(ts) // 3600000000 * 3600) AS h, 1 AS q, 0 AS m, 0 AS f, 0 AS r FROM quotes
   UNION ALL SELECT to_timestamp(epoch_us(ts) // 3600000000 * 3600), 0, 1, 0, 0 FROM matched
@@ -206,7 +206,7 @@ SELECT record_key, userId, deduplicatedNumber, scheduledAt, forwarded,
          AS next_forwarded
 FROM store"""
 
-LEADS_SCHEDULED_RESUME = _scheduled(50) + "," + STORE + """,
+LEADS_SCHEDULED_RESUME = scheduled(50) + "," + STORE + """,
 new_users AS (
   SELECT userId AS record_key, userId, quotesNumber, reference,
          {'name': name, 'telephoneNumber': telephoneNumber} AS contactDetails,

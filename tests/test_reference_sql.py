@@ -4,14 +4,24 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from keyline.plans import (audit, audit_sql, contacts, contacts_sql, leads, leads_sql, quotes,
-                           quotes_sql, words, words_sql)
+from keyline.plans import (arrivals, arrivals_sql, audit, audit_sql, contacts, contacts_sql, history, history_sql,
+                           leads, leads_sql, quotes, quotes_sql, releases, releases_sql, words, words_sql)
 from tests.compare import diff, duckdb_rows, spark_rows
 
 TOPICS = ["text_lines", "quote_events", "contact_changelog", "request_store_changelog",
           "word_store_changelog"]
 
+
+
+def decoded_changes(spark, path):
+    """Store changes with their payload read back."""
+    changes = releases.request_store_changes(spark, path)
+    read = releases.read_requests(changes.withColumn("record_key", F.struct("record_key", "change_no", "ts")))
+    return read.select("record_key.*", *read.columns[1:])
+
+
 CASES = {
     "line_source": (words.line_source, words_sql.LINE_SOURCE),
     "tokenize": (words.tokenize, words_sql.TOKENIZE),
@@ -61,6 +71,13 @@ CASES = {
     "word_store_rejects": (words.word_store_rejects, words_sql.WORD_STORE_REJECTS),
     "request_store_rejects": (leads.request_store_rejects, leads_sql.REQUEST_STORE_REJECTS),
     "stateful_process": (leads.stateful_process, leads_sql.STATEFUL_PROCESS),
+    "leads_recovered": (arrivals.leads_recovered, arrivals_sql.LEADS_RECOVERED),
+    "leads_enriched_live_stream_order": (arrivals.leads_enriched_live_stream_order,
+                                         arrivals_sql.LEADS_ENRICHED_LIVE_STREAM_ORDER),
+    "contact_periods": (history.contact_periods, history_sql.CONTACT_PERIODS),
+    "contact_erasure": (history.contact_erasure, history_sql.CONTACT_ERASURE),
+    "request_store_changes": (decoded_changes, releases_sql.REQUEST_STORE_CHANGES),
+    "release_delay_curve": (releases.release_delay_curve, releases_sql.RELEASE_DELAY_CURVE),
 }
 
 
