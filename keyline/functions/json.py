@@ -103,22 +103,39 @@ def parse_members(df: DataFrame, payload: str, members: dict[str, str]) -> DataF
         *[kind_of_schema(F.col(f"_s_{name}")).alias(f"_k_{name}") for name in members])
 
 
-def member_text(name: str, payload: str = "payload") -> Column:
-    """A parsed member as text: strings verbatim, numbers and booleans as JSON text."""
+def member_text(name: str, payload: str = "payload", parent: str | None = None) -> Column:
+    """A parsed member as text: strings verbatim, numbers and booleans as JSON text.
+
+    ``parent`` names the member whose object holds this one, if it is not the payload itself.
+    """
     value = F.try_variant_get(F.col(f"_m_{name}"), "$", "string")
-    return F.when(F.col(f"_k_{name}") == "number", _as_spelled(name, value, payload)).otherwise(value)
+    return F.when(F.col(f"_k_{name}") == "number", _as_spelled(name, value, payload, parent)).otherwise(value)
+
+
+# A string with what follows it if it names a member, or a bracket on its own.
+_TOKEN = rf'{_STRING_LITERAL}(?:{_JSON_SPACE}:{_JSON_SPACE}(?:[\[{{]|-?[0-9][0-9.eE+-]*+)?)?|[\[\]{{}}]'
 
 
-def _as_spelled(name: str, value: Column, payload: str) -> Column:
+def _as_spelled(name: str, value: Column, payload: str, parent: str | None) -> Column:
     """A number as the payload spells it: VARIANT shortens ``1.50`` and rounds very long ids.
 
-    Objects inside the payload may have a member of the same name, so the spelling
-    must also have the member's value.
+    Other objects inside the payload may have a member of the same name, so the walk over
+    the payload's brackets keeps the names of the objects and arrays that it is in.
     """
-    pattern = rf'(?<!\\)"{name}"{_JSON_SPACE}:{_JSON_SPACE}(-?[0-9][0-9.eE+-]*+)'
-    spellings = F.regexp_extract_all(payload, F.lit(pattern), F.lit(1))
-    same = F.filter(spellings, lambda text: text.try_cast("double") == value.try_cast("double"))
-    return F.coalesce(F.try_element_at(same, F.lit(-1)), value)
+    around = F.array(F.lit(""), *([F.lit(parent)] if parent else []))
+    start = F.struct(F.array().cast("array<string>").alias("inside"), F.lit(None).cast("string").alias("found"))
+
+    def step(at: Column, token: Column) -> Column:
+        own = F.regexp_extract(token, f'^"(.*)"{_JSON_SPACE}:', 1)
+        inside = (F.when(token.rlike(r"[\[{]\z"), F.concat(at["inside"], F.array(own)))
+                  .when(token.isin("]", "}"), F.slice(at["inside"], F.lit(1), F.greatest(F.size(at["inside"]) - 1, F.lit(0))))
+                  .otherwise(at["inside"]))
+        number = F.regexp_extract(token, f'"{_JSON_SPACE}:{_JSON_SPACE}(-?[0-9][0-9.eE+-]*+)\\z', 1)
+        here = (at["inside"] == around) & (own == name) & (number != "")
+        return F.struct(inside.alias("inside"), F.when(here, number).otherwise(at["found"]).alias("found"))
+
+    tokens = F.regexp_extract_all(payload, F.lit(_TOKEN), F.lit(0))
+    return F.coalesce(F.aggregate(tokens, start, step, lambda at: at["found"]), value)
 
 
 def scalar_ok(name: str) -> Column:

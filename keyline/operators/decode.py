@@ -145,8 +145,8 @@ def classify_stored_requests(records: DataFrame) -> DataFrame:
         & (fwd_kind.isNull() | fwd_kind.isin("null", "boolean"))
     )
     contact = F.when(details_kind == "object",
-                     F.struct(J.member_text("name").alias("name"),
-                              J.member_text("telephoneNumber").alias("telephoneNumber")))
+                     F.struct(*[J.member_text(name, parent="contactDetails").alias(name)
+                                for name in ("name", "telephoneNumber")]))
     deleted = F.col("payload").isNull()
     return J.materialized(parsed.select(
         *ENVELOPE, deleted.alias("deleted"),

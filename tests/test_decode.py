@@ -129,3 +129,15 @@ def test_numbers_keep_their_spelling(spark, scratch_dir):
         "quote_events": [record(i, at(i), "k", p) for i, p in enumerate(payloads)]})
     got = {r.topic_offset: (r.eventId, r.userId, r.reference) for r in quotes.quote_decode(spark, d).collect()}
     assert got == {0: ("1.50", "1e3", long_id), 1: ("-7.00", '"userId":5', "true"), 3: ("3.10", None, None)}
+
+
+def test_long_ids_of_nested_objects_are_not_taken_for_the_users(spark, scratch_dir):
+    own, nested = "12345678901234567890", "12345678901234567891"
+    payloads = ['{"userId":%s,"meta":{"userId":%s}}' % (own, nested),
+                '{"meta":[{"userId":%s}, "}"],"userId":%s,"more":{"a":{"userId":%s}}}' % (nested, own, nested)]
+    d = write_topics(spark, folder(scratch_dir, "nested"), {
+        "quote_events": [record(i, at(i), "k", p) for i, p in enumerate(payloads)],
+        "request_store_changelog": [record(0, at(0), "u", '{"userId":1,"name":9.0,"contactDetails":{"telephoneNumber":1.50,'
+                                                          '"x":{"name":7.0},"name":1.0},"y":{"telephoneNumber":1.500}}')]})
+    assert {r.userId for r in quotes.quote_decode(spark, d).collect()} == {own}
+    assert tuple(leads.request_store_decode(spark, d).first().contactDetails) == ("1.0", "1.50")
