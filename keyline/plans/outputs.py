@@ -19,6 +19,8 @@ from keyline.plans.leads import (
 )
 from keyline.plans.leads import request_encode
 from keyline.plans.quotes import quote_rejects
+from keyline.plans.releases import request_store_changes
+from keyline.sources.topics import as_changelog
 
 
 def _write(df: DataFrame, path: str) -> int:
@@ -63,7 +65,13 @@ def release_updates(spark: SparkSession, data_dir: str, now: str) -> DataFrame:
 
 
 def write_release_updates(spark: SparkSession, data_dir: str, now: str, path: str) -> int:
-    return _write(release_updates(spark, data_dir, now), path)
+    """Write the requests due at ``now``, marked as sent, as a request store changelog."""
+    return _write(as_changelog(release_updates(spark, data_dir, now)), path)
+
+
+def write_request_store_changes(spark: SparkSession, data_dir: str, path: str) -> int:
+    """Write every change of the delayed-release store as its changelog, from which a job can restart."""
+    return _write(as_changelog(request_store_changes(spark, data_dir), "change_no"), path)
 
 
 def merge_contact_snapshot(spark: SparkSession, data_dir: str, snapshot_path: str,

@@ -7,11 +7,14 @@ record may appear as several identical rows. Order-sensitive jobs use
 ``seq = struct(ts, partition, offset)``.
 
 Wherever a folder is expected, ``kafka://servers`` reads or writes live topics instead.
+``kafka://servers?quote_events=quotes_created`` names the topic that stands for a folder.
 """
 
 from __future__ import annotations
 
 import os
+import time
+from urllib.parse import parse_qsl, urlencode
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +30,7 @@ REQUEST_STORE_CHANGELOG = "request_store_changelog"
 WORD_STORE_CHANGELOG = "word_store_changelog"
 
 RECORD_ID = ["topic_partition", "topic_offset"]
+CHANGELOG_PARTITIONS = 16
 
 
 def _envelope(payload_type: T.DataType, headers: bool = False) -> T.StructType:
@@ -56,8 +60,11 @@ TOPIC_SCHEMAS: dict[str, T.StructType] = {
 def table_path(base_dir: str, name: str) -> str:
     """Location of a captured topic under a data folder, or of the live topic on Kafka servers."""
     if is_kafka(base_dir):
-        servers, mark, options = base_dir.partition("?")
-        return f"{servers.rstrip('/')}/{name}{mark}{options}"
+        servers, _, query = base_dir.partition("?")
+        options = dict(parse_qsl(query))
+        topic = options.get(name, name)
+        rest = urlencode({key: value for key, value in options.items() if key not in TOPIC_SCHEMAS})
+        return f"{servers.rstrip('/')}/{topic}" + (f"?{rest}" if rest else "")
     return os.path.join(base_dir, f"{name}.parquet")
 
 
@@ -128,6 +135,19 @@ def seq_col(ts: str = "ts", partition: str = "topic_partition",
                     F.col(offset).alias("offset"))
 
 
+def as_changelog(records: DataFrame, *order: str, partitions: int = CHANGELOG_PARTITIONS) -> DataFrame:
+    """Keyed records as records of a changelog topic, those of one key by ``order``.
+
+    A key always falls into the same partition. Offsets start at the clock time of the
+    write, so those of later writes are higher, after a restart too.
+    """
+    first_offset = int(time.time() * 1000) << 22
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    dealt = records.repartition(partitions, "record_key").sortWithinPartitions("record_key", *order)
+    return dealt.select(F.spark_partition_id().alias("topic_partition"), (F.lit(first_offset) + row).alias("topic_offset"),
+                        "ts", "record_key", "payload")
+
+
 def write_topic(df: DataFrame, path: str, mode: str = "append") -> None:
     """Append keyed records (``record_key``, ``payload``, ...) to a topic."""
     if is_kafka(path):

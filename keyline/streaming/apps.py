@@ -10,8 +10,9 @@ continues where it stopped and emits no record twice. SIGINT or SIGTERM stops
 the queries within ``--stop-timeout`` seconds (10 by default).
 
 ``--input kafka://host:9092`` reads the topics ``text_lines``, ``quote_events``, ... from
-Kafka, and ``--output kafka://host:9092`` sends requests, words and rejects there. Jobs
-that write a store changelog need a folder as output.
+Kafka, and ``--output kafka://host:9092`` sends requests, words and rejects there. Topics of
+other names are given as options: ``kafka://host:9092?quote_events=quotes_created``. Store
+changelogs are written to folders only; jobs that restart from one need a folder as output.
 """
 
 from __future__ import annotations
@@ -35,15 +36,16 @@ from keyline.plans.leads import (
 )
 from keyline.plans.words import count_changelog
 from keyline.session import build_session
+from keyline.sources.folders import exists, is_complete
 from keyline.sources.kafka import is_kafka, kafka_options, to_kafka
 from keyline.sources.topics import (
     CONTACT_CHANGELOG, QUOTE_EVENTS, REQUEST_STORE_CHANGELOG, TEXT_LINES, WORD_STORE_CHANGELOG,
-    table_path,
+    as_changelog, table_path,
 )
 from keyline.streaming import jobs
 
 JOB_NAMES = ("long_words", "long_word_counts", "long_word_counts_resume", "leads_enriched",
-             "leads_enriched_live", "leads_deduplicated", "leads_scheduled",
+             "leads_enriched_live", "leads_recovered", "leads_deduplicated", "leads_scheduled",
              "leads_scheduled_wallclock", "leads_scheduled_resume")
 
 
@@ -83,19 +85,28 @@ def batch_folder(path: str, checkpoint: str, batch_id: int) -> str:
 
 
 def _begin_changelog(restored: DataFrame, path: str, checkpoint: str) -> None:
-    """Start a stream's store changelog with the restored records, so that it is complete by itself."""
-    jobs.as_changelog(restored).write.mode("ignore").parquet(batch_folder(path, checkpoint, -1))
+    """Start a stream's store changelog with the restored records, so that it is complete by itself.
+
+    If a crash cut the first write short, all records are written again after it.
+    """
+    spark, number = restored.sparkSession, -1
+    while exists(spark, batch_folder(path, checkpoint, number)):
+        if is_complete(spark, batch_folder(path, checkpoint, number)):
+            return
+        number -= 1
+    as_changelog(restored).write.parquet(batch_folder(path, checkpoint, number))
 
 
 def start_job(spark: SparkSession, job: str, input_dir: str, output_dir: str, checkpoint_dir: str,
               available_now: bool = False, store_dir: str | None = None,
               lateness: str = jobs.DEFAULT_LATENESS, finish: bool = False,
-              restart: str = STORE_RESTART) -> list[StreamingQuery]:
+              restart: str = STORE_RESTART, max_files: int | None = None) -> list[StreamingQuery]:
     """Start the queries of one streaming application and return them.
 
     ``finish`` runs the clock of an event-time release past every deadline, so
     that nobody stays held after the last record. ``restart`` is the moment from
-    which a resumed release sends restored requests.
+    which a resumed release sends restored requests. ``max_files`` bounds the files of
+    a topic that one micro-batch reads.
     """
     lines = table_path(input_dir, TEXT_LINES)
     quotes = table_path(input_dir, QUOTE_EVENTS)
@@ -111,11 +122,11 @@ def start_job(spark: SparkSession, job: str, input_dir: str, output_dir: str, ch
         return os.path.join(output_dir, part)
 
     if job == "long_words":
-        df = jobs.long_words_stream(spark, lines)
+        df = jobs.long_words_stream(spark, lines, max_files_per_trigger=max_files)
         return [_sink(df, out("long_words"), ck("long_words"), job, available_now, value="word")]
 
     if job in ("long_word_counts", "long_word_counts_resume"):
-        counts = jobs.word_counts_stream(spark, lines)
+        counts = jobs.word_counts_stream(spark, lines, max_files_per_trigger=max_files)
         target = table_path(output_dir, WORD_STORE_CHANGELOG)
         restored = None
         if job == "long_word_counts_resume":
@@ -125,18 +136,20 @@ def start_job(spark: SparkSession, job: str, input_dir: str, output_dir: str, ch
         def write(batch: DataFrame, batch_id: int) -> None:
             # Updated counts go back to the store changelog: restored + counted so far.
             updated = jobs.with_restored_counts(batch, restored)
-            jobs.as_changelog(count_changelog(updated, F.current_timestamp())).write.mode(
+            as_changelog(count_changelog(updated, F.current_timestamp())).write.mode(
                 "overwrite").parquet(batch_folder(target, ck("word_counts"), batch_id))
 
         return [_batch_sink(counts, write, ck("word_counts"), job, available_now)]
 
-    if job == "leads_enriched_live":
-        live = jobs.live_requests_stream(spark, quotes, table_path(input_dir, CONTACT_CHANGELOG))
-        return [_sink(jobs.live_requests_encoded(live), out("contact_requests"),
-                      ck("contact_requests"), job, available_now)]
+    if job in ("leads_enriched_live", "leads_recovered"):
+        recover = job == "leads_recovered"
+        live = jobs.live_requests_stream(spark, quotes, table_path(input_dir, CONTACT_CHANGELOG), recover,
+                                         max_files_per_trigger=max_files)
+        records = jobs.live_requests_encoded(live, *([F.col("matched_at").alias("ts")] if recover else []))
+        return [_sink(records, out("contact_requests"), ck("contact_requests"), job, available_now)]
 
     if job == "leads_enriched":
-        classified = jobs.quote_stream(spark, quotes)
+        classified = jobs.quote_stream(spark, quotes, max_files_per_trigger=max_files)
         contacts = jobs.stored_once(contact_table(spark, input_dir))
         matched = match_requests(accepted(classified, QUOTE_COLUMNS), contacts)
         members = [F.col(c) for c in ["userId", "quotesNumber", "reference", "contactDetails"]]
@@ -147,34 +160,39 @@ def start_job(spark: SparkSession, job: str, input_dir: str, output_dir: str, ch
                       job + "_rejects", available_now)]
 
     if job == "leads_deduplicated":
-        matched = jobs.requests_stream(spark, quotes, input_dir)
+        matched = jobs.requests_stream(spark, quotes, input_dir, max_files_per_trigger=max_files)
         first = jobs.first_requests_stream(matched)
         members = [F.col(c) for c in ["userId", "quotesNumber", "reference", "contactDetails",
                                       "deduplicatedNumber"]]
         records = encode_requests(first, members).select("record_key", "userId", "payload")
         return [_sink(records, out("contact_requests"), ck("contact_requests"), job, available_now)]
 
-    if job == "leads_scheduled":
-        matched = jobs.requests_stream(spark, quotes, input_dir, lateness=lateness, clock_path=clock)
+    if job == "leads_scheduled" and is_kafka(output_dir):
+        matched = jobs.requests_stream(spark, quotes, input_dir, lateness=lateness, clock_path=clock,
+                                       max_files_per_trigger=max_files)
         released = jobs.released_stream(matched, clock="event")
         return [_sink(publish_released(released), out("contact_requests"), ck("contact_requests"), job,
                       available_now)]
 
     if job == "leads_scheduled_wallclock":
-        matched = jobs.requests_stream(spark, quotes, input_dir)
+        matched = jobs.requests_stream(spark, quotes, input_dir, max_files_per_trigger=max_files)
         released = jobs.released_stream(matched, clock="processing")
         return [_sink(publish_released(released), out("contact_requests"), ck("contact_requests"), job,
                       False, interval="1 second")]
 
-    if job == "leads_scheduled_resume":
-        restored = jobs.stored_once(jobs.restored_store(spark, store_dir), ck("restored"))
-        matched = jobs.requests_stream(spark, quotes, input_dir, lateness=lateness, clock_path=clock)
+    if job in ("leads_scheduled", "leads_scheduled_resume"):
+        restored = None
+        if job == "leads_scheduled_resume":
+            restored = jobs.stored_once(jobs.restored_store(spark, store_dir), ck("restored"))
+        matched = jobs.requests_stream(spark, quotes, input_dir, lateness=lateness, clock_path=clock,
+                                       max_files_per_trigger=max_files)
         changes = jobs.released_stream(matched, clock="event", restored=restored, restart=restart,
                                        changes=True)
         requests_path = out("contact_requests")
         store_path = table_path(output_dir, REQUEST_STORE_CHANGELOG)
-        _begin_changelog(publish_released(restored.withColumn("released_at", F.current_timestamp())),
-                         store_path, ck("release"))
+        if restored is not None:
+            _begin_changelog(publish_released(restored.withColumn("released_at", F.current_timestamp())),
+                             store_path, ck("release"))
 
         def write(batch: DataFrame, batch_id: int) -> None:
             # Kept for both writes, so that the keyed state is processed once.
@@ -228,6 +246,7 @@ def main(argv: list[str] | None = None) -> None:
                         help="release every held request after the last record")
     parser.add_argument("--restart", default=STORE_RESTART,
                         help="moment from which a resumed release sends restored requests")
+    parser.add_argument("--max-files", type=int, help="most files of a topic that one micro-batch reads")
     parser.add_argument("--stop-timeout", type=float, default=10.0)
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
@@ -237,7 +256,7 @@ def main(argv: list[str] | None = None) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(args.checkpoint, "tables"))
     queries = start_job(spark, args.job, args.input, args.output, args.checkpoint,
                         available_now=args.available_now, store_dir=args.store, lateness=args.lateness,
-                        finish=args.finish, restart=args.restart)
+                        finish=args.finish, restart=args.restart, max_files=args.max_files)
     run(queries, args.available_now, args.stop_timeout)
 
 

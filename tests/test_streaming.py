@@ -3,7 +3,7 @@
 import os
 import random
 
-from keyline.plans import leads, words
+from keyline.plans import arrivals, leads, words
 from keyline.sources.topics import TOPIC_SCHEMAS, table_path
 from keyline.streaming.apps import start_job
 from tests.builders import at, contact, quote, record, write_topics
@@ -115,6 +115,11 @@ def test_delayed_release_stream_equals_batch_and_emits_once(spark, scratch_dir):
     expected = leads.leads_scheduled_publish(spark, expected_dir).collect()
     assert sorted((r.record_key, r.payload, r.ts) for r in published) == \
         sorted((r.record_key, r.payload, r.ts) for r in expected)
+    # The job's own store changelog holds the state after all input.
+    columns = ["userId", "reference", "deduplicatedNumber", "forwarded"]
+    store = leads.restore_request_store(spark, out).select(columns).collect()
+    state = leads.leads_scheduled_state(spark, expected_dir).select(columns).collect()
+    assert sorted(map(str, store)) == sorted(map(str, state))
 
 
 def test_late_requests_are_released_and_late_copies_change_nothing(spark, scratch_dir):
@@ -126,7 +131,7 @@ def test_late_requests_are_released_and_late_copies_change_nothing(spark, scratc
     for chunk in ([early], [late], [a_day_on], [early, late]):
         append_topic(spark, inp, "quote_events", chunk)
         run_available(spark, "leads_scheduled", inp, out, ck, finish=chunk[0] is early and len(chunk) > 1)
-    published = spark.read.parquet(os.path.join(out, "contact_requests")).collect()
+    published = spark.read.parquet(os.path.join(out, "contact_requests")).select("record_key", "payload", "ts").collect()
     expected = leads.leads_scheduled_publish(spark, inp).collect()
     assert sorted(map(tuple, published)) == sorted(map(tuple, expected))
     assert len(published) == 3
@@ -144,6 +149,43 @@ def test_live_join_application_writes_each_request_once(spark, scratch_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_quotes_wait_for_their_contact_across_restarts(spark, scratch_dir):
+    inp, out, ck = (os.path.join(scratch_dir, p) for p in ("in", "out", "ck"))
+    versions = [record(1, at(10), "1", contact("1", "First", "1")), record(2, at(20), "1", None),
+                record(3, at(40), "1", contact("1", "Back", "1")), record(1, at(45), "2", contact("2", "Eva", "2"), partition=1)]
+    asked = [record(i, at(t), f"q{i}", quote(f"q{i}", "r", u, 1)) for i, (t, u) in enumerate(
+        [(1, "1"), (2, "1"), (12, "1"), (25, "1"), (30, "2"), (41, "1"), (42, "3")])]
+    steps = [(versions[:0], asked[:2]), (versions[:2], asked[1:4]), (versions[1:], asked[4:])]
+    for some_versions, some_quotes in steps:
+        append_topic(spark, inp, "contact_changelog", some_versions)
+        append_topic(spark, inp, "quote_events", some_quotes)
+        run_available(spark, "leads_recovered", inp, out, ck)
+    columns = ["topic_offset", "payload", "ts"]
+    got = spark.read.parquet(os.path.join(out, "contact_requests")).select(columns)
+    recovered = arrivals.leads_recovered(spark, inp).withColumnRenamed("matched_at", "ts")
+    expected = leads.encode_requests(recovered, ["userId", "quotesNumber", "reference", "contactDetails"]).select(columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert got.count() == 4
+
+
+def test_tables_cut_short_by_a_crash_are_written_again(spark, scratch_dir):
+    from keyline.sources.topics import as_changelog
+    from keyline.streaming import apps, jobs
+    table = spark.createDataFrame([("1", "a", at(0)), ("2", "b", at(0))], "record_key string, payload string, ts timestamp")
+    path = os.path.join(scratch_dir, "stored")
+    table.limit(1).write.parquet(os.path.join(path, "table-0"))
+    os.remove(os.path.join(path, "table-0", "_SUCCESS"))
+    assert jobs.stored_once(table, path).count() == 2
+    assert jobs.stored_once(table.limit(0), path).count() == 2
+    log = os.path.join(scratch_dir, "log")
+    as_changelog(table.limit(1)).write.parquet(apps.batch_folder(log, "ck", -1))
+    os.remove(os.path.join(apps.batch_folder(log, "ck", -1), "_SUCCESS"))
+    for _ in range(2):
+        apps._begin_changelog(table, log, "ck")
+    written = spark.read.parquet(log)
+    assert written.count() == 3 and written.select("record_key").distinct().count() == 2
+
+
 def test_contact_table_stream_and_live_join_stream(spark, scratch_dir):
     from keyline.plans import contacts
     from keyline.streaming import jobs
