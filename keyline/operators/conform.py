@@ -26,3 +26,12 @@ def conform(df: DataFrame, schema: T.StructType, defaults: dict[str, Column] | N
 def present_values(df: DataFrame, value: str) -> DataFrame:
     """Unwrap an optional struct column: drop rows where it is null, expand its fields."""
     return df.where(F.col(value).isNotNull()).select(f"{value}.*")
+
+
+def from_tree(tree: Column, schema: T.StructType) -> Column:
+    """A JSON tree (VARIANT) as a record of ``schema``, by field name.
+
+    Missing members are null and others ignored. A tree that is no object, or whose
+    members do not fit their types, gives null.
+    """
+    return F.try_variant_get(tree, "$", schema.simpleString())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyline.operators.conform import present_values
 from keyline.operators.decode import QUOTE_COLUMNS, accepted, classify_contacts, classify_quotes, contact_versions
 from keyline.operators.joins import asof_lookup, next_lookup
 from keyline.operators.ranking import running_max
@@ -60,9 +61,10 @@ def leads_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
     found = next_lookup(missed, present.select(F.col("userId").alias("user"), F.col("ts").alias("at"), "current"),
                         "userId", "ts", "user", "at", payload=F.struct("at", "current"))
     contact = F.col("following.current")
-    return found.where(F.col("following").isNotNull()).select(
+    request = F.struct(
         "topic_partition", "topic_offset", "record_key", contact["id"].alias("userId"), "quotesNumber", "reference",
         F.struct(contact["name"].alias("name"), contact["telephoneNumber"].alias("telephoneNumber"))
         .alias("contactDetails"),
         contact["topic_offset"].alias("contact_offset"), F.col("following.at").alias("matched_at"),
         millis_between(F.col("following.at"), F.col("ts")).alias("waited_ms"))
+    return present_values(found.select(F.when(F.col("following").isNotNull(), request).alias("request")), "request")

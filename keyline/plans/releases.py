@@ -4,16 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from keyline.operators.conform import conform, from_tree
 from keyline.operators.ranking import running_count
+from keyline.plans.common import AUDIT_MOMENT, hour_start
 from keyline.plans.leads import (
-    RELEASE_DELAY_SECONDS, REQUEST_FIELDS, leads_scheduled, matched_requests, publish_released, schedule,
+    ONE_DAY_SECONDS, RELEASE_DELAY_SECONDS, REQUEST_FIELDS, leads_scheduled, matched_requests, publish_released, schedule,
 )
 
 DAY_SECONDS = 86_400
-#: What a published contact request holds.
-REQUEST_TYPE = ("userId string, quotesNumber int, reference string, contactDetails struct<name: string, "
-                "telephoneNumber: string>, deduplicatedNumber int, scheduledAt bigint, forwarded boolean")
+_DETAILS = T.StructType([T.StructField("name", T.StringType()), T.StructField("telephoneNumber", T.StringType())])
+
+
+def _request_type(time: T.DataType) -> T.StructType:
+    return T.StructType([
+        T.StructField("userId", T.StringType()), T.StructField("quotesNumber", T.IntegerType()),
+        T.StructField("reference", T.StringType()), T.StructField("contactDetails", _DETAILS),
+        T.StructField("deduplicatedNumber", T.IntegerType()), T.StructField("scheduledAt", time),
+        T.StructField("forwarded", T.BooleanType())])
+
+
+#: What a published contact request holds, and its JSON, which has the time as epoch milliseconds.
+REQUEST_TYPE, PUBLISHED_TYPE = _request_type(T.TimestampType()), _request_type(T.LongType())
 
 
 def request_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +81,13 @@ def release_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_requests(records: DataFrame) -> DataFrame:
-    """Published contact requests read back from their JSON: ``record_key`` and the fields of the request."""
-    read = records.select("record_key", F.from_json("payload", REQUEST_TYPE).alias("request")).select("record_key", "request.*")
-    return read.withColumn("scheduledAt", F.timestamp_millis("scheduledAt"))
+    """Published contact requests read back from their JSON: ``record_key`` and the fields of the request.
+
+    A record that is no contact request has nulls in all fields.
+    """
+    read = records.select("record_key", from_tree(F.try_parse_json("payload"), PUBLISHED_TYPE).alias("request"))
+    fields = read.select("record_key", "request.*").withColumn("scheduledAt", F.timestamp_millis("scheduledAt"))
+    return conform(fields, T.StructType([read.schema["record_key"], *REQUEST_TYPE]))
 
 
 def compare_requests(published: DataFrame, released: DataFrame) -> DataFrame:
@@ -94,3 +111,15 @@ def contact_requests_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published contact request read back from its record and compared with the released one."""
     released = leads_scheduled(spark, data_dir)
     return compare_requests(publish_released(released), released)
+
+
+def release_forecast(spark: SparkSession, data_dir: str, as_of: str = AUDIT_MOMENT) -> DataFrame:
+    """Held requests that the one-day release will send in each coming hour, as seen at ``as_of``.
+
+    For a running job, :func:`keyline.streaming.state.held_requests` lists the same users.
+    """
+    held = schedule(matched_requests(spark, data_dir), ONE_DAY_SECONDS, as_of=as_of)
+    moment = F.lit(as_of).cast("timestamp")
+    waiting = held.where((F.col("first_ts") <= moment) & (F.col("released_at") > moment))
+    return waiting.groupBy(hour_start(F.col("released_at")).alias("hour_start")).agg(
+        F.count("*").alias("requests"), F.sum(F.col("upto_as_of") - 1).cast("bigint").alias("duplicates"))

@@ -29,3 +29,9 @@ per_user AS (SELECT k, count(*) AS u FROM (SELECT min(k) AS k FROM waits GROUP B
 SELECT k AS delay_seconds, CAST(sum(coalesce(n, 0)) OVER (ORDER BY k) AS BIGINT) AS duplicates,
        CAST(sum(coalesce(u, 0)) OVER (ORDER BY k) AS BIGINT) AS users
 FROM delays LEFT JOIN per_delay USING (k) LEFT JOIN per_user USING (k)"""
+
+RELEASE_FORECAST = scheduled(86400) + """,
+as_of AS (SELECT TIMESTAMPTZ '2026-03-09 00:00:00+00' AS moment)
+SELECT to_timestamp(epoch_us(released_at) // 3600000000 * 3600) AS hour_start, count(*) AS requests,
+       CAST(sum((SELECT count(*) FROM matched m WHERE m.userId = h.userId AND m.ts <= moment) - 1) AS BIGINT) AS duplicates
+FROM held h, as_of WHERE ts <= moment AND released_at > moment GROUP BY 1"""

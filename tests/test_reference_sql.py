@@ -74,6 +74,7 @@ CASES = {
     "leads_recovered": (arrivals.leads_recovered, arrivals_sql.LEADS_RECOVERED),
     "leads_enriched_live_stream_order": (arrivals.leads_enriched_live_stream_order,
                                          arrivals_sql.LEADS_ENRICHED_LIVE_STREAM_ORDER),
+    "release_forecast": (releases.release_forecast, releases_sql.RELEASE_FORECAST),
     "contact_periods": (history.contact_periods, history_sql.CONTACT_PERIODS),
     "contact_erasure": (history.contact_erasure, history_sql.CONTACT_ERASURE),
     "request_store_changes": (decoded_changes, releases_sql.REQUEST_STORE_CHANGES),
