@@ -46,7 +46,7 @@ def held_requests(spark: SparkSession, checkpoint: str, operator_id: int = 0) ->
 
     ``checkpoint`` is that of the release query. The query goes on meanwhile.
     """
-    held = state_table(spark, checkpoint, "held", operator_id).select(F.col("key.userId").alias("userId"), "value.*")
+    held = state_table(spark, checkpoint, "held", operator_id).select("value.*")
     timers = pending_timers(spark, checkpoint, operator_id).select(F.col("key.userId").alias("userId"),
                                                                    F.col("fires_at").alias("released_at"))
     return held.where("not forwarded").join(timers, "userId").select(

@@ -6,6 +6,7 @@ import random
 from keyline.plans import arrivals, leads, words
 from keyline.sources.topics import TOPIC_SCHEMAS, table_path
 from keyline.streaming.apps import start_job
+from keyline.streaming.state import held_requests
 from tests.builders import at, contact, quote, record, write_topics
 
 LATENESS = "10 seconds"
@@ -131,6 +132,10 @@ def test_late_requests_are_released_and_late_copies_change_nothing(spark, scratc
     for chunk in ([early], [late], [a_day_on], [early, late]):
         append_topic(spark, inp, "quote_events", chunk)
         run_available(spark, "leads_scheduled", inp, out, ck, finish=chunk[0] is early and len(chunk) > 1)
+        held = [tuple(r) for r in held_requests(spark, os.path.join(ck, "release")).collect()]
+        if chunk == [early]:
+            assert held == [("100", 0, at(30051))]
+    assert held == []
     published = spark.read.parquet(os.path.join(out, "contact_requests")).select("record_key", "payload", "ts").collect()
     expected = leads.leads_scheduled_publish(spark, inp).collect()
     assert sorted(map(tuple, published)) == sorted(map(tuple, expected))
