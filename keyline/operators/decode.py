@@ -41,14 +41,19 @@ QUOTE_COLUMNS = ["topic_partition", "topic_offset", "ts", "record_key",
                  "eventId", "reference", "userId", "quotesNumber"]
 
 
-def classify_quotes(records: DataFrame, fail: bool = False) -> DataFrame:
+def classify_quotes(records: DataFrame, fail: bool = False, labels: dict[str, str | None] | None = None) -> DataFrame:
     """Decode quote payloads; rows with a null payload are kept with null fields.
 
+    ``labels`` names more text members to read, each with the member whose object holds it
+    (None for the payload itself). One that holds an object or an array is null, not an error.
+
     Columns: topic_partition, topic_offset, ts, record_key, payload, eventId,
     reference, userId, quotesNumber, reason (null when accepted or null payload).
     With ``fail=True`` the first rejected record stops the job instead.
     """
+    labels = labels or {}
     members = {name: f"$.{name}" for name in (*QUOTE_TEXT_MEMBERS, "quotesNumber")}
+    members |= {name: f"$.{parent}.{name}" if parent else f"$.{name}" for name, parent in labels.items()}
     parsed = J.parse_members(records.select(*ENVELOPE), "payload", members)
     number, number_ok = J.lenient_int("quotesNumber")
     type_ok = number_ok
@@ -58,6 +63,7 @@ def classify_quotes(records: DataFrame, fail: bool = False) -> DataFrame:
         *ENVELOPE,
         *[J.member_text(n).alias(n) for n in QUOTE_TEXT_MEMBERS],
         number.alias("quotesNumber"),
+        *[F.when(J.scalar_ok(n), J.member_text(n, parent=parent)).alias(n) for n, parent in labels.items()],
         F.when(F.col("payload").isNull(), F.lit(None).cast("string"))
         .otherwise(_reason(type_ok)).alias("reason"))
     out = J.materialized(out)

@@ -46,6 +46,15 @@ def leads_enriched_live_stream_order(spark: SparkSession, data_dir: str) -> Data
         F.col("current.topic_offset").alias("contact_offset"), F.col("ts").alias("arrived_at"))
 
 
+def present_contacts(versions: DataFrame) -> DataFrame:
+    """The contact table after each moment at which a user's record was written: ``userId, ts, current``.
+
+    Moments at which the contact is deleted are left out.
+    """
+    moments = versions.select(F.col("record_key").alias("userId"), "ts").distinct()
+    return live_lookup(moments, versions).where(~F.col("current.deleted"))
+
+
 def leads_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that the live join loses: quotes without a contact, matched once it exists.
 
@@ -55,10 +64,7 @@ def leads_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes, versions = quote_decode(spark, data_dir), contact_decode(spark, data_dir)
     missed = (live_lookup(quotes, versions).where(F.col("current").isNull() | F.col("current.deleted"))
               .drop("current"))
-    # The contact table after each moment at which a user's record was written.
-    moments = versions.select(F.col("record_key").alias("userId"), "ts").distinct()
-    present = live_lookup(moments, versions).where(~F.col("current.deleted"))
-    found = next_lookup(missed, present.select(F.col("userId").alias("user"), F.col("ts").alias("at"), "current"),
+    found = next_lookup(missed, present_contacts(versions).select(F.col("userId").alias("user"), F.col("ts").alias("at"), "current"),
                         "userId", "ts", "user", "at", payload=F.struct("at", "current"))
     contact = F.col("following.current")
     request = F.struct(

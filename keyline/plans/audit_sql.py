@@ -18,3 +18,20 @@ GROUP BY topic_partition"""
 CAPTURE_AUDIT = "\nUNION ALL\n".join(
     _per_partition(t) for t in ("text_lines", "quote_events", "contact_changelog",
                                 "request_store_changelog", "word_store_changelog"))
+
+
+def _ranges(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, topic_partition, min(topic_offset) AS first_offset, max(topic_offset) AS last_offset,
+       CAST(sum(n) - count(*) AS BIGINT) AS copies,
+       min(topic_offset) - lag(max(topic_offset)) OVER (PARTITION BY topic_partition ORDER BY min(topic_offset)) - 1
+         AS missing_before
+FROM (SELECT topic_partition, topic_offset, count(*) AS n,
+             topic_offset - row_number() OVER (PARTITION BY topic_partition ORDER BY topic_offset) AS run
+      FROM {table} GROUP BY topic_partition, topic_offset)
+GROUP BY topic_partition, run"""
+
+
+CAPTURED_RANGES = "\nUNION ALL\n".join(
+    _ranges(t) for t in ("text_lines", "quote_events", "contact_changelog",
+                         "request_store_changelog", "word_store_changelog"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyline.functions.text import is_long_word, long_tokens, tokens
@@ -10,6 +10,7 @@ from keyline.operators.changelog import latest_per_key
 from keyline.operators.decode import classify_word_counts
 from keyline.operators.ranking import running_count, top_k
 from keyline.operators.sketches import frequent_items
+from keyline.plans.common import utc_date
 from keyline.sources.topics import (
     TEXT_LINES, WORD_STORE_CHANGELOG, distinct_records, read_table, seq_col,
 )
@@ -200,3 +201,28 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("record_key").alias("keys"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
         .where(F.col("records") >= 2))
+
+
+def trending_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` long words of each day that rose most above their share of all days before.
+
+    ``expected`` is how often a word would have come at its earlier share. The rise is compared
+    as a whole number (both sides times all earlier rows), so rounding decides no rank. Later
+    days never change the rows of a day.
+    """
+    daily = (long_words(spark, data_dir).groupBy(utc_date(F.col("ts")).alias("day"), "word")
+             .agg(F.count("*").alias("word_count")))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (daily.groupBy("day").agg(F.sum("word_count").alias("_rows"))
+            .withColumn("_rows_before", F.sum("_rows").over(earlier)))
+    of_word = Window.partitionBy("word").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    counted = (daily.withColumn("_before", F.coalesce(F.sum("word_count").over(of_word), F.lit(0)))
+               .join(days.where("_rows_before > 0"), "day"))
+    exact = {name: F.col(name).cast("decimal(18,0)") for name in ("word_count", "_before", "_rows", "_rows_before")}
+    share = exact["_rows"] * exact["_before"]
+    risen = counted.withColumns({
+        "_rise": exact["word_count"] * exact["_rows_before"] - share,
+        "expected": share.cast("double") / F.col("_rows_before").cast("double")}).where("_rise > 0")
+    order = Window.partitionBy("day").orderBy(F.desc("_rise"), "word")
+    return (risen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("day", "rank", "word", "word_count", "expected"))

@@ -112,3 +112,17 @@ WORD_STORE_REJECTS = """
 SELECT DISTINCT ON (topic_partition, topic_offset) topic_partition, topic_offset, ts, record_key, payload,
        'length' AS reason
 FROM word_store_changelog WHERE payload IS NOT NULL AND octet_length(payload) <> 4"""
+
+TRENDING_WORDS = "WITH " + LINES + """,
+daily AS (SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, word, count(*) AS word_count FROM long_words GROUP BY ALL),
+days AS (SELECT day, sum(word_count) AS n FROM daily GROUP BY day),
+compared AS (
+  SELECT d.day, d.word, d.word_count, t.n,
+         (SELECT sum(e.n) FROM days e WHERE e.day < d.day) AS n_before,
+         coalesce(sum(d.word_count) OVER (PARTITION BY d.word ORDER BY d.day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                  0) AS before
+  FROM daily d JOIN days t USING (day))
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY word_count * n_before - n * before DESC, word) AS INTEGER) AS rank,
+       word, word_count, CAST(n * before AS DOUBLE) / n_before AS expected
+FROM compared WHERE word_count * n_before > n * before
+QUALIFY rank <= 20"""

@@ -6,8 +6,9 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from keyline.plans import (arrivals, arrivals_sql, audit, audit_sql, contacts, contacts_sql, history, history_sql,
-                           leads, leads_sql, quotes, quotes_sql, releases, releases_sql, words, words_sql)
+from keyline.plans import (arrivals, arrivals_sql, audit, audit_sql, contacts, contacts_sql, corrections, corrections_sql,
+                           history, history_sql, leads, leads_sql, marketing, marketing_sql, quotes, quotes_sql, releases,
+                           releases_sql, words, words_sql)
 from tests.compare import diff, duckdb_rows, spark_rows
 
 TOPICS = ["text_lines", "quote_events", "contact_changelog", "request_store_changelog",
@@ -78,6 +79,11 @@ CASES = {
     "contact_periods": (history.contact_periods, history_sql.CONTACT_PERIODS),
     "contact_erasure": (history.contact_erasure, history_sql.CONTACT_ERASURE),
     "request_store_changes": (decoded_changes, releases_sql.REQUEST_STORE_CHANGES),
+    "trending_words": (words.trending_words, words_sql.TRENDING_WORDS),
+    "captured_ranges": (audit.captured_ranges, audit_sql.CAPTURED_RANGES),
+    "campaign_report": (marketing.campaign_report, marketing_sql.CAMPAIGN_REPORT),
+    "quote_visits": (marketing.quote_visits, marketing_sql.QUOTE_VISITS),
+    "request_corrections": (corrections.request_corrections, corrections_sql.REQUEST_CORRECTIONS),
     "release_delay_curve": (releases.release_delay_curve, releases_sql.RELEASE_DELAY_CURVE),
 }
 
