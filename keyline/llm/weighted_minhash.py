@@ -103,7 +103,7 @@ def _groups(docs: DataFrame, text: str, similarity: float) -> DataFrame:
               .join(lead_groups, "lead", "left")
               .withColumn("outside", F.col("group") != F.coalesce("lead_group", "lead"))
               .select("band", "key", "weight", "group", "outside"))
-    unsettled = placed.groupBy("band").agg(F.count("*").alias("n"), F.max("outside").alias("open")).where("open").drop("open")
+    unsettled = placed.groupBy("band").agg(F.count("*").alias("n"), F.count_if("outside").alias("n_outside")).where("n_outside > 0")
     rest = placed.join(unsettled, "band").checkpoint()
     few = rest.where(F.col("n") <= FEW)
     other = few.where("outside").select("band", F.col("key").alias("a"), F.col("weight").alias("a_weight"),
@@ -123,18 +123,25 @@ def _groups(docs: DataFrame, text: str, similarity: float) -> DataFrame:
 def _likely_pairs(rows: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a, b`` of texts of different groups in crowded bands that long signatures find similar.
 
-    The members of a band are compared in blocks within tasks; only pairs that can
+    At least one text of such a pair is outside the group of the band's leader, so only these
+    texts are compared with their band. That happens in blocks within tasks; only pairs that can
     reach the similarity, four standard errors allowed, leave a task.
     """
     wanted = texts.join(rows.select("key").distinct(), "key", "left_semi")
     signed = wanted.mapInArrow(_long_signatures, "key long, sign binary, bands binary")
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    part = F.pmod(F.xxhash64("key"), parts).cast("int")
-    blocks = (rows.withColumn("parts", parts).withColumn("part", part).join(signed, "key")
-              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("band", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"),
-                      "part", "key", "group", "sign", "bands"))
-    return (blocks.groupBy("band", "low", "high")
+
+    def own(size: str) -> F.Column:
+        return F.pmod(F.xxhash64("key"), F.ceil(F.col(size) / BLOCK))
+
+    def every(size: str) -> F.Column:
+        return F.sequence(F.lit(0).cast("long"), F.ceil(F.col(size) / BLOCK) - 1)
+
+    # A text stands once for each part of the outside texts, and an outside one asks each part of the band.
+    stands = F.transform(every("n_outside"), lambda i: F.struct(i.alias("i"), own("n").alias("j"), F.lit(False).alias("asks")))
+    asks = F.transform(every("n"), lambda j: F.struct(own("n_outside").alias("i"), j.alias("j"), F.lit(True).alias("asks")))
+    blocks = (rows.withColumn("at", F.when(F.col("outside"), F.concat(stands, asks)).otherwise(stands)).join(signed, "key")
+              .withColumn("at", F.explode("at")).select("band", "at.*", "key", "group", "outside", "sign", "bands"))
+    return (blocks.groupBy("band", "i", "j")
             .applyInArrow(lambda block: _compare_block(block, similarity), "a long, b long"))
 
 
@@ -237,15 +244,15 @@ def _long_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _compare_block(block: pa.Table, similarity: float) -> pa.Table:
-    key, group, part = (block[c].to_numpy() for c in ("key", "group", "part"))
+    key, group, outside, asks = (block[c].to_numpy() for c in ("key", "group", "outside", "asks"))
     sign = np.frombuffer(b"".join(block["sign"].to_pylist()), np.uint16).reshape(len(key), LONG)
     bands = np.frombuffer(b"".join(block["bands"].to_pylist()), np.int64).reshape(len(key), BANDS)
     here = int(np.flatnonzero(bands[0] == block["band"][0].as_py())[0])
     least = (similarity - 4 * np.sqrt(similarity * (1 - similarity) / LONG)) * LONG
-    within = part.min() == part.max()
-    found = []
-    for i in range(len(key)):
-        others = np.flatnonzero((group != group[i]) & ((key > key[i]) if within else (part > part[i])))
+    found = [np.zeros((0, 2), np.int64)]
+    for i in np.flatnonzero(asks):
+        # Two outside texts ask for each other: the smaller key does it.
+        others = np.flatnonzero(~asks & (group != group[i]) & (~outside | (key > key[i])))
         near = others[(sign[others] == sign[i]).sum(1) >= least]
         # A pair that shares several bands leaves the first of them only.
         near = near[(bands[near] == bands[i]).argmax(1) == here]
