@@ -38,6 +38,15 @@ def test_links_across_list_borders_count_for_both_ends(spark):
     assert [found[i] for i in range(4000)] == links.tolist()
 
 
+def test_blocks_store_each_vector_once_however_many_lists_it_asks(spark):
+    x = np.random.default_rng(4).normal(size=(900, 8))
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, vector array<double>, weight long")
+    model = near_vectors.fit(x / np.linalg.norm(x, axis=1, keepdims=True), 9)
+    packs = [np.frombuffer(r.pack, model.record) for r in near_vectors.blocks(rows, model, 3, 0.2).collect()]
+    assert len(packs) == 3 and sorted(np.concatenate([p["vec_id"] for p in packs])) == list(range(900))
+    assert np.unpackbits(np.concatenate([p["asks"] for p in packs]), axis=1).sum() > 1800
+
+
 def test_neighbours_reach_the_recall(spark):
     x = np.random.default_rng(2).normal(size=(1500, 8)).astype(np.float32)
     x[7] = x[8]
