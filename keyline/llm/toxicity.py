@@ -25,12 +25,8 @@ from keyline.session import checkpoint_dir
 ORDER = 4
 #: What is taken off each count.
 DISCOUNT = 0.75
-#: At most about this many labelled texts are counted, chosen by a hash of their id.
-COUNTED_TEXTS = 5_000_000
 #: Log-likelihood difference of a word from which on it counts.
 DECISIVE = 3.0
-#: At most this many labelled texts calibrate the score.
-CALIBRATION_TEXTS = 20_000
 
 #: Letters in lower case, white space as spaces.
 _FOLD = np.arange(256, dtype=np.uint64)
@@ -43,24 +39,20 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFr
 
     ``docs`` has ``doc_id, text``, ``labels`` has ``doc_id, toxic`` (0, 1 or null).
     ``learn`` is a condition on ``doc_id``: only labels of such documents are used,
-    three quarters for counts (of at most ``COUNTED_TEXTS``) and one for calibration. A
-    document with several labels is toxic if one says so. Null texts and texts of less than four bytes get
-    the score of a text without evidence.
+    three quarters for counts and one for calibration. A document with several labels is
+    toxic if one says so. Null texts and texts of less than four bytes get the score of a
+    text without evidence.
     """
     checkpoint_dir(docs.sparkSession)
     known = labels.where(learn & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.withColumn("calibrates", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
-    share = COUNTED_TEXTS / max(known.count(), 1)
-    chosen = known.where(~F.col("calibrates") & (F.xxhash64("doc_id", F.lit("count")) / F.lit(2.0**64) + 0.5 < share))
     # A merge join at every size: labels grow with the documents, and its cost then grows evenly with both.
-    counted = (docs.select("doc_id", "text").join(chosen.hint("merge"), "doc_id")
+    counted = (docs.select("doc_id", "text").join(known.where(~F.col("calibrates")).hint("merge"), "doc_id")
                .select("text", "toxic"))
     known_grams, ratios = evidence(counted)
     raw = docs.select("doc_id", "text").mapInArrow(
         lambda batches: _raw(batches, known_grams, ratios), "doc_id long, raw double").checkpoint()
-    sample = (raw.join(known.where("calibrates"), "doc_id").orderBy(F.xxhash64("doc_id"), "raw")
-              .limit(CALIBRATION_TEXTS).select("raw", "toxic").toPandas())
-    slope, shift = fit_line(sample["raw"].to_numpy(), sample["toxic"].to_numpy())
+    slope, shift = fit_line(raw.join(known.where("calibrates"), "doc_id").select(F.col("raw").alias("x"), F.col("toxic").alias("y")))
     return raw.select("doc_id", (1 / (1 + F.exp(-(F.col("raw") * slope + shift)))).alias("score"))
 
 
@@ -143,16 +135,20 @@ def _raw(batches: Iterator[pa.RecordBatch], known: np.ndarray, ratios: np.ndarra
                                "raw": np.sqrt(np.bincount(words.doc, decisive, len(batch)) / np.maximum(n, 1))})
 
 
-def fit_line(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[float, float]:
-    """Slope and shift of a logistic curve through labelled values, by Newton's method."""
-    if len(x) == 0:
+def fit_line(points: DataFrame, ridge: float = 1e-5) -> tuple[float, float]:
+    """Slope and shift of a logistic curve through all labelled values ``x, y``, by Newton's method."""
+    points = points.checkpoint()
+    n, mean, scale = points.agg(F.count("x"), F.avg("x"), F.stddev_pop("x")).first()
+    if not n:
         return 1.0, 0.0
-    scale = float(x.std()) or 1.0
-    data = np.c_[(x - x.mean()) / scale, np.ones(len(x))]
-    w = np.zeros(2)
+    scale = scale or 1.0
+    x, w = (F.col("x") - mean) / scale, np.zeros(2)
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(data @ w, -30, 30)))
-        step = np.linalg.solve((data * (p * (1 - p))[:, None]).T @ data + ridge * len(x) * np.eye(2) / 100,
-                               data.T @ (y - p) - ridge * len(x) * w / 100)
+        p = 1 / (1 + F.exp(-F.greatest(F.least(x * float(w[0]) + float(w[1]), F.lit(30.0)), F.lit(-30.0))))
+        bend, miss = p * (1 - p), F.col("y") - p
+        xx, x1, one, gx, g1 = points.agg(*[F.avg(c) for c in (bend * x * x, bend * x, bend, miss * x, miss)]).first()
+        step = np.linalg.solve(np.array([[xx, x1], [x1, one]]) + ridge * np.eye(2), np.array([gx, g1]) - ridge * w)
         w = w + np.clip(step, -2, 2)
-    return float(w[0] / scale), float(w[1] - w[0] * x.mean() / scale)
+        if np.abs(step).max() < 1e-9:
+            break
+    return float(w[0] / scale), float(w[1] - w[0] * mean / scale)

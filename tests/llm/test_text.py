@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,6 +177,14 @@ def test_languages_with_long_texts_or_without_spaces_are_learned(spark):
     assert [found[i] for i, _, _ in rows] == [lang for _, _, lang in rows]
 
 
+def test_calibration_uses_every_labelled_value(spark):
+    # Of 40,000 made-up values, a quarter of the zeros and three quarters of the ones are toxic.
+    n = F.col("id")
+    points = spark.range(40_000).select((n % 2).cast("double").alias("x"), (n % 8 < 2 + n % 2 * 4).cast("int").alias("y"))
+    slope, shift = toxicity.fit_line(points)
+    assert abs(1 / (1 + np.exp(-shift)) - 0.25) < 1e-3 and abs(1 / (1 + np.exp(-slope - shift)) - 0.75) < 1e-3
+
+
 def test_rare_sequences_do_not_weaken_toxic_ones(spark):
     rng = random.Random(12)
     texts = {i: prose(rng, 30) + (" zqx zqx zqx" if i % 4 == 0 else "") for i in range(400)}  # zqx is an invented insult
