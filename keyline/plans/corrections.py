@@ -11,6 +11,7 @@ from keyline.plans.arrivals import present_contacts
 from keyline.plans.contacts import contact_decode
 from keyline.plans.leads import contact_details, encode_requests, live_lookup
 from keyline.plans.quotes import quote_decode
+from keyline.session import checkpoint_dir
 from keyline.sources.folders import exists
 from keyline.sources.topics import as_changelog, write_topic
 
@@ -22,19 +23,22 @@ def request_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     details last sent are always those that the contact had before. A delete sends nothing; a
     contact created again with the same details does not either.
     """
-    quotes, versions = quote_decode(spark, data_dir), contact_decode(spark, data_dir)
-    requests = live_lookup(quotes, versions).where(~F.col("current.deleted")).select(
-        "userId", "ts", "topic_partition", "topic_offset")
+    checkpoint_dir(spark)
+    # Each step is read several times by the next one, so it is stored; else the decoding would run dozens of times.
+    quotes = quote_decode(spark, data_dir).select("userId", "ts", "topic_partition", "topic_offset").checkpoint()
+    versions = contact_decode(spark, data_dir).checkpoint()
+    requests = live_lookup(quotes, versions).where(~F.col("current.deleted")).drop("current").checkpoint()
     numbered = running_count(requests, ["userId"], [F.col("ts"), F.col("topic_partition"), F.col("topic_offset")],
                              F.date_trunc("minute", "ts"), name="requests")
     states = present_contacts(versions).select(
         "userId", "ts", F.col("current.topic_offset").alias("contact_offset"),
         contact_details("current.name", "current.telephoneNumber").alias("contactDetails"),
-        (F.col("ts") - F.expr("INTERVAL '0.000001' SECOND")).alias("_before"))
+        (F.col("ts") - F.expr("INTERVAL '0.000001' SECOND")).alias("_before")).checkpoint()
     changed = (asof_lookup(states, states, "userId", "_before", "userId", "ts", rank=F.col("ts"),
                            payload=F.col("contactDetails"))
                .withColumnRenamed("current", "previousDetails")
-               .where(F.col("previousDetails").isNotNull() & ~F.col("contactDetails").eqNullSafe(F.col("previousDetails"))))
+               .where(F.col("previousDetails").isNotNull() & ~F.col("contactDetails").eqNullSafe(F.col("previousDetails")))
+               .checkpoint())
     told = asof_lookup(changed, numbered, "userId", "_before", "userId", "ts", rank=F.col("requests"),
                        payload=F.col("requests")).where(F.col("current").isNotNull())
     return told.select(F.col("userId").alias("record_key"), "ts", "contact_offset", "contactDetails",

@@ -94,3 +94,7 @@ def test_captured_ranges_grow_with_each_capture(spark, scratch_dir):
     assert rows(extended, *columns) == [
         (0, 3_000_000, 3_000_000, 0, 1_999_998), (0, 5, 7, 2, None), (0, 9, 9, 0, 1), (0, 999_998, 1_000_001, 0, 999_988)]
     assert (0, 8, 8) in rows(missing_ranges(extended, ["table_name", "topic_partition"]), "topic_partition", "first_offset", "last_offset")
+
+
+def test_results_do_not_decode_the_topics_again(spark, data_dir):
+    assert corrections.request_corrections(spark, data_dir).inputFiles() == []
