@@ -12,6 +12,7 @@ from keyline.plans.common import AUDIT_MOMENT, hour_start
 from keyline.plans.leads import (
     ONE_DAY_SECONDS, RELEASE_DELAY_SECONDS, REQUEST_FIELDS, leads_scheduled, matched_requests, publish_released, schedule,
 )
+from keyline.session import checkpoint_dir
 
 DAY_SECONDS = 86_400
 _DETAILS = T.StructType([T.StructField("name", T.StringType()), T.StructField("telephoneNumber", T.StringType())])
@@ -61,15 +62,15 @@ def release_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     second = F.floor(F.unix_micros("ts") / 1_000_000)
     per_second = matched_requests(spark, data_dir).groupBy("userId", second.alias("second")).agg(F.count("*").alias("n"))
-    firsts = per_second.groupBy("userId").agg(F.min("second").alias("first"))
-    later = (per_second.join(firsts, "userId").withColumn("delay_seconds", F.col("second") - F.col("first"))
-             .withColumn("n", F.col("n") - (F.col("delay_seconds") == 0).cast("int")))
-    # A user counts from the delay that collects the first duplicate.
-    soonest = later.where("n > 0").groupBy("userId").agg(F.min("delay_seconds").alias("delay_seconds"))
-    steps = (later.groupBy("delay_seconds").agg(F.sum("n").alias("duplicates"), F.lit(0).alias("users"))
-             .unionByName(soonest.groupBy("delay_seconds").agg(F.lit(0).alias("duplicates"), F.count("*").alias("users")))
-             .groupBy("delay_seconds").agg(F.sum("duplicates").alias("duplicates"), F.sum("users").alias("users"))
-             .where("duplicates > 0 or delay_seconds = 0").withColumn("day", F.floor(F.col("delay_seconds") / DAY_SECONDS)))
+    of_user = Window.partitionBy("userId")
+    later = (per_second.withColumn("delay_seconds", F.col("second") - F.min("second").over(of_user))
+             .withColumn("n", F.col("n") - (F.col("delay_seconds") == 0).cast("int"))
+             # A user counts from the delay that collects the first duplicate.
+             .withColumn("soonest", F.min(F.when(F.col("n") > 0, F.col("delay_seconds"))).over(of_user)))
+    checkpoint_dir(spark)
+    # One row a delay, stored since it is read twice.
+    steps = (later.groupBy("delay_seconds").agg(F.sum("n").alias("duplicates"), F.count_if(F.col("delay_seconds") == F.col("soonest")).alias("users"))
+             .where("duplicates > 0 or delay_seconds = 0").withColumn("day", F.floor(F.col("delay_seconds") / DAY_SECONDS)).checkpoint())
     # The sums run within days of delay; what the days before add is one row a day.
     days = steps.groupBy("day").agg(F.sum("duplicates").alias("_d"), F.sum("users").alias("_u"))
     before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 from keyline.operators.audit import missing_ranges
-from keyline.plans import audit, corrections, marketing, words
+from keyline.plans import audit, corrections, marketing, releases, words
 from tests.builders import at, contact, folder, quote, record, write_topics
 
 MINUTE = 60
@@ -98,3 +98,4 @@ def test_captured_ranges_grow_with_each_capture(spark, scratch_dir):
 
 def test_results_do_not_decode_the_topics_again(spark, data_dir):
     assert corrections.request_corrections(spark, data_dir).inputFiles() == []
+    assert releases.release_delay_curve(spark, data_dir).inputFiles() == []
