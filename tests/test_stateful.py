@@ -1,6 +1,7 @@
 """The generic keyed-process hook, on batches and streams."""
 
 import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
@@ -57,3 +58,21 @@ def test_hook_orders_rows_and_fires_timers_on_batch(spark):
     got = sorted(map(tuple, stateful_process(df, "k", GapAlert(), schema).collect()))
     assert got == sorted([("gap:a", 170_000), ("gap:a", 200_000), ("idle:a", 460_000),
                           ("idle:b", 65_000)])
+
+
+class GapAlertOnRows(GapAlert):
+    """The same made-up logic on single rows instead of data frames."""
+
+    def handleInputRows(self, key, rows, timerValues):
+        for pdf in super().handleInputRows(key, iter([pd.DataFrame([r.asDict() for r in rows])]), timerValues):
+            yield from (Row(**r) for r in pdf.to_dict("records"))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        yield Row(alert_key=f"idle:{key[0]}", value=expiredTimerInfo.getExpiryTimeInMs())
+
+
+def test_hook_hands_single_rows_in_order_to_a_processor_of_rows(spark):
+    rows = [("a", ms, 0, at) for at, ms in enumerate([0, 200_000, 10_000, 30_000, 400_000])] + [("b", 5000, None, 9), ("b", 5000, 1, 3)]
+    df = spark.createDataFrame(rows, "k string, ts_ms long, topic_partition int, topic_offset long")
+    got = stateful_process(df, "k", GapAlertOnRows(), "alert_key string, value long", as_rows=True)
+    assert sorted(map(tuple, got.collect())) == [("gap:a", 170_000), ("gap:a", 200_000), ("idle:a", 460_000), ("idle:b", 65_000)]
