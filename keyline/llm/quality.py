@@ -64,10 +64,9 @@ def quality_scores(docs: DataFrame, text: str = "text") -> DataFrame:
     total = int(patterns["count"].sum())
     sampled = texts.where((F.col("key") / F.lit(2.0**64) + 0.5) * max(total, 1) < TRAINING_TEXTS)
     # A text that many documents share is one training text.
-    rows = (sampled.dropDuplicates(["key"]).mapInArrow(_examples, "pattern int, shapes binary")
+    rows = (sampled.dropDuplicates(["key"]).mapInArrow(_examples, "pattern int, slots array<int>, shapes array<float>")
             .where("pattern >= 0").limit(2 * TRAINING_TEXTS).toArrow())
-    weights = train(np.frombuffer(b"".join(rows["shapes"].to_pylist()), np.float32).reshape(-1, FEATURES),
-                    np.array([good[p] for p in rows["pattern"].to_pylist()]))
+    weights = train(_matrix(rows), np.array([good[p] for p in rows["pattern"].to_pylist()]))
     columns = [c for c in docs.columns if c not in ("quality_score", "quality_keep")]
     row = F.struct(*columns)
     packed = docs.select(row.alias("_row"), F.col(text).alias("text"))
@@ -152,15 +151,31 @@ def _shapes(words: Words) -> np.ndarray:
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The votes and shapes of each text; of the shapes only those that it has, a small part of all."""
     for batch in slices(batches, "text"):
         words = Words(batch["text"])
+        shapes = _shapes(words)
+        doc, slot = np.nonzero(shapes)
+        ends = np.searchsorted(doc, np.arange(len(shapes) + 1)).astype(np.int32)
         yield pa.record_batch({"pattern": _patterns(words),
-                               "shapes": pa.array([row.tobytes() for row in _shapes(words)], pa.binary())})
+                               "slots": pa.ListArray.from_arrays(ends, slot.astype(np.int32)),
+                               "shapes": pa.ListArray.from_arrays(ends, shapes[doc, slot])})
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    """One row of shapes for each example, with a last column of ones for the shift."""
+    data = np.zeros((len(rows), FEATURES + 1), np.float32)
+    data[:, -1] = 1
+    first = 0
+    for batch in rows.to_batches():
+        doc = np.repeat(np.arange(first, first + len(batch)), batch["slots"].value_lengths().to_numpy())
+        data[doc, batch["slots"].flatten().to_numpy()] = batch["shapes"].flatten().to_numpy()
+        first += len(batch)
+    return data
 
 
 def train(data: np.ndarray, target: np.ndarray, rounds: int = 300, decay: float = 1e-4) -> np.ndarray:
-    """Weights of a logistic scorer for soft labels; the last one is the shift."""
-    data = np.c_[data, np.ones(len(data), np.float32)]
+    """Weights of a logistic scorer for soft labels; the last column of ``data`` is 1 and its weight is the shift."""
     weights, speed = np.zeros(data.shape[1], np.float32), np.full(data.shape[1], 1e-6, np.float32)
     for _ in range(rounds if len(data) else 0):
         error = 1 / (1 + np.exp(-np.clip(data @ weights, -30, 30))) - target

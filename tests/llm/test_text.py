@@ -6,10 +6,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from keyline.llm import language, mixture, pieces, quality, repeated_spans, toxicity, weighted_minhash
+from keyline.llm.words import Words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, key string, n_words int"
@@ -222,6 +224,15 @@ def test_empty_tables_give_empty_results(spark):
         assert result.count() == 0
 
 
+def test_quality_examples_reach_the_trainer_whole_but_small():
+    rng = random.Random(6)
+    texts = pa.array([prose(rng, 200) for _ in range(50)] + ["", None, "Word word 12!"], pa.string())
+    examples = pa.Table.from_batches(quality._examples(iter([pa.record_batch({"text": texts})])))
+    matrix = quality._matrix(examples)
+    assert (matrix[:, :-1] == quality._shapes(Words(texts))).all() and (matrix[:, -1] == 1).all()
+    assert examples.nbytes < matrix.nbytes / 10
+
+
 def test_quality_keeps_prose_without_spaces(spark):
     """Invented Chinese sentences, some with an ASCII mark or symbol."""
     texts = ["今天下雨，明天晴天。" * 6 + str(i) + "?" * (i % 2) for i in range(200)]
